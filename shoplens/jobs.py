@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, overview, products, revenue
-from shoplens.plans.load import ShopLoad
-from shoplens.sources.tables import read_shop_tables
+from shoplens.plans import audit, export, extract, refresh
+from shoplens.plans.load import ShopLoad, write_loaded_tables, written_counts, written_quarantine
+from shoplens.session import new_run_dir
+from shoplens.sources import order_extract
+from shoplens.sources.tables import read_shop_tables, read_table
 
 
 def _load(spark: SparkSession, folder: str) -> ShopLoad:
@@ -205,3 +208,66 @@ def approx_channel_visitors(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_cohort_retention_long(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_cohort_retention_long(_events(spark, folder))
+
+
+# Load, audit, extract, export
+
+
+def shop_tables_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the loaded tables and quarantine under ``out_dir`` (a new folder by default); counts per table."""
+    out_dir = out_dir or new_run_dir(spark, "load")
+    write_loaded_tables(spark, read_shop_tables(spark, folder), out_dir)
+    return written_counts(spark, out_dir)
+
+
+def quarantined_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Run the load and list every row it set aside, from the written quarantine tables."""
+    out_dir = out_dir or new_run_dir(spark, "load")
+    write_loaded_tables(spark, read_shop_tables(spark, folder), out_dir)
+    return written_quarantine(spark, out_dir)
+
+
+def clean_labels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the five tables with cleaned label columns; rows changed per column."""
+    out_dir = (out_dir or new_run_dir(spark, "clean-labels")).rstrip("/")
+    raw = read_shop_tables(spark, folder)
+    for table, df in audit.cleaned_tables(raw).items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{table}")
+    return audit.clean_labels_report(raw)
+
+
+def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.constraint_audit(read_shop_tables(spark, folder))
+
+
+def order_extract_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw extract lines; write parsed rows and quarantined lines; return the parsed rows."""
+    out_dir = (out_dir or new_run_dir(spark, "order-extract")).rstrip("/")
+    lines = read_table(spark, folder, "order_extract_lines")
+    order_extract.order_extract_load(lines).write.mode("overwrite").parquet(f"{out_dir}/parsed")
+    order_extract.order_extract_quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/parsed")
+
+
+def order_extract_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the shop tables, parse the extract and write the merged orders beside the loaded tables."""
+    out_dir = (out_dir or new_run_dir(spark, "order-upsert")).rstrip("/")
+    write_loaded_tables(spark, read_shop_tables(spark, folder), out_dir)
+    parsed = order_extract.order_extract_load(read_table(spark, folder, "order_extract_lines"))
+    merged = extract.merge_redelivered_orders(spark.read.parquet(f"{out_dir}/shop_orders"), parsed)
+    merged.write.mode("overwrite").parquet(f"{out_dir}/shop_orders_merged")
+    return spark.read.parquet(f"{out_dir}/shop_orders_merged")
+
+
+def export_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the fifteen exported results as CSV files; data lines per file."""
+    out_dir = out_dir or new_run_dir(spark, "exports")
+    load = _load(spark, folder)
+    loaded = {t: load.loaded(t) for t in load.raw}
+    datasets = refresh.report_datasets(loaded)
+    return export.export_results(spark, {r: datasets[r] for r in export.EXPORTS}, out_dir)
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, "dashboard")
+    return refresh.dashboard_refresh(spark, read_shop_tables(spark, folder), out_dir)
