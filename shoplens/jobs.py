@@ -250,13 +250,11 @@ def order_extract_load(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def order_extract_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Load the shop tables, parse the extract and write the merged orders beside the loaded tables."""
+    """Load the shop tables, parse the extract and merge it into the loaded orders, in place."""
     out_dir = (out_dir or new_run_dir(spark, "order-upsert")).rstrip("/")
     write_loaded_tables(spark, read_shop_tables(spark, folder), out_dir)
     parsed = order_extract.order_extract_load(read_table(spark, folder, "order_extract_lines"))
-    merged = extract.merge_redelivered_orders(spark.read.parquet(f"{out_dir}/shop_orders"), parsed)
-    merged.write.mode("overwrite").parquet(f"{out_dir}/shop_orders_merged")
-    return spark.read.parquet(f"{out_dir}/shop_orders_merged")
+    return extract.merge_into_table(spark, f"{out_dir}/shop_orders", parsed)
 
 
 def export_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,9 @@ the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import clean_labels
@@ -33,3 +35,21 @@ def merge_redelivered_orders(loaded_orders: DataFrame, parsed: DataFrame) -> Dat
     winners = latest_redeliveries(parsed)
     kept = loaded_orders.join(winners.select("order_id"), "order_id", "left_anti").select(*cols)
     return kept.unionByName(winners.select(*cols))
+
+
+def merge_into_table(spark: SparkSession, orders_path: str, parsed: DataFrame) -> DataFrame:
+    """Merge ``parsed`` into the orders table at ``orders_path`` and write the result there.
+
+    The merged rows are first written to a staging folder made for this call,
+    then copied over ``orders_path``, so the table being read is never
+    overwritten while it is read.  Merging the same extract again gives the same
+    table, so a rerun after a stop is safe.
+    """
+    orders_path = orders_path.rstrip("/")
+    staging = f"{orders_path}-merge-{uuid.uuid4().hex[:12]}"
+    merge_redelivered_orders(spark.read.parquet(orders_path), parsed).write.parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").parquet(orders_path)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(staging)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return spark.read.parquet(orders_path)
