@@ -1,12 +1,12 @@
-"""Data-quality jobs over the tables as given: the constraint audit, the
-label clean-up report and giving a feed its declared columns.
+"""Data-quality jobs over the tables as given: the constraint audit and the
+label clean-up report.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import clean_labels, has_carriage_return
@@ -81,29 +81,6 @@ def cleaned_tables(raw: dict[str, DataFrame], tables=TABLE_ORDER) -> dict[str, D
     return {t: clean_labels(raw[t], TABLES[t].label_columns) for t in tables if TABLES[t].label_columns}
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
-    """The table's declared columns in declared order and types.
-
-    A present column is cast (failing values become NULL); an absent one gets
-    its declared default, or NULL without one.  A missing ``spend_id`` numbers
-    the rows 1 to n by (spend_date, channel, spend_usd).  That numbering is a
-    single ordered pass, which suits the spend table: one row per day and
-    channel, so its size is bounded by the calendar, not by traffic.
-    """
-    spec = TABLES[table]
-    present = set(df.columns)
-    cols = []
-    for c in spec.columns:
-        if c.name in present:
-            cols.append(F.col(c.name).try_cast(c.dtype).alias(c.name))
-        elif c.name == "spend_id":
-            order = Window.orderBy(F.col("spend_date").asc(), F.col("channel").asc(), F.col("spend_usd").asc())
-            cols.append(F.row_number().over(order).cast(c.dtype).alias(c.name))
-        else:
-            cols.append(F.lit(c.default).cast(c.dtype).alias(c.name))
-    return df.select(*cols)
-
-
 def constraint_audit_sql() -> str:
     """DuckDB statement of the audit over the raw tables, one SELECT per check."""
     parts = []

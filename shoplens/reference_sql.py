@@ -7,6 +7,7 @@ names; every statement reads the raw tables registered under their own names.
 from __future__ import annotations
 
 from shoplens.operators import channels, cohorts, customers, engagement, funnel, overview, products, revenue
+from shoplens.plans import audit
 from shoplens.oracle import over_loaded_tables
 
 _BODIES = {
@@ -40,6 +41,8 @@ _BODIES = {
     "buyer_profiles": customers.BUYER_PROFILES_SQL,
     "buyer_segments": customers.BUYER_SEGMENTS_SQL,
     "new_vs_returning_buyers": customers.NEW_VS_RETURNING_BUYERS_SQL,
+    "constraint_audit": audit.constraint_audit_sql(),
+    "clean_labels": audit.CLEAN_LABELS_SQL,
 }
 
 
