@@ -39,7 +39,8 @@ def _text() -> F.Column:
 
 def _timestamp(field: F.Column) -> F.Column:
     parts = [F.regexp_extract(field, _TS, i).cast("int") for i in range(1, 7)]
-    valid = field.rlike(_TS)
+    # make_timestamp would carry a second of 60 into the next minute.
+    valid = field.rlike(_TS) & (parts[5] < 60)
     return F.when(valid, F.try_make_timestamp_ntz(*parts))
 
 
