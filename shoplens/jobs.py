@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, overview, products, revenue
 from shoplens.plans import audit, export, extract, refresh
-from shoplens.plans.load import ShopLoad, write_loaded_tables, written_counts, written_quarantine
+from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
 from shoplens.session import new_run_dir
 from shoplens.sources import order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
@@ -259,10 +259,10 @@ def order_extract_upsert(spark: SparkSession, folder: str, out_dir: str | None =
 
 def export_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the fifteen exported results as CSV files; data lines per file."""
-    out_dir = out_dir or new_run_dir(spark, "exports")
-    load = _load(spark, folder)
-    loaded = {t: load.loaded(t) for t in load.raw}
-    datasets = refresh.report_datasets(loaded)
+    out_dir = (out_dir or new_run_dir(spark, "exports")).rstrip("/")
+    # Load once, then compute every exported result from the written tables.
+    write_loaded_tables(spark, read_shop_tables(spark, folder), f"{out_dir}/loaded")
+    datasets = refresh.report_datasets(read_loaded_tables(spark, f"{out_dir}/loaded"))
     return export.export_results(spark, {r: datasets[r] for r in export.EXPORTS}, out_dir)
 
 

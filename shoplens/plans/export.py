@@ -63,6 +63,9 @@ def write_single_csv(spark: SparkSession, df: DataFrame, target: str) -> None:
         csv_ready(df)
         .coalesce(1)
         .write.option("header", True)
+        # Labels are written as they are; the writer would trim them otherwise.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(staging)
     )
