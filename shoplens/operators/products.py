@@ -42,23 +42,21 @@ def category_performance(lines: DataFrame) -> DataFrame:
 
 
 def top_products(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` (product_id, category) pairs with most revenue; ties by product_id, category."""
+    """The ``k`` (product_id, category) pairs with most revenue; ties by product_id, category.
+
+    Output values are finished inside the aggregate, so only a plain projection
+    sits between the sort and the limit: Spark plans that as a per-task top-k
+    (TakeOrderedAndProject) instead of a global sort of every product.
+    """
     per_product = lines.groupBy("product_id", "category").agg(
         F.count_distinct("order_id").alias("times_ordered"),
         F.sum(F.col("quantity").cast("bigint")).alias("units_sold"),
         F.sum(_line_revenue()).alias("rev"),
-        F.sum("unit_price").alias("price_sum"),
-        F.count(F.lit(1)).alias("line_count"),
-    )
-    top = per_product.orderBy(F.col("rev").desc(), "product_id", "category").limit(k)
-    return top.select(
-        "product_id",
-        "category",
-        "times_ordered",
-        "units_sold",
-        money("rev").alias("total_revenue"),
-        mean("price_sum", "line_count").alias("avg_price"),
+        money(F.sum(_line_revenue())).alias("total_revenue"),
+        mean(F.sum("unit_price"), F.count(F.lit(1))).alias("avg_price"),
     )
+    ranked = per_product.orderBy(F.col("rev").desc(), "product_id", "category")
+    return ranked.select("product_id", "category", "times_ordered", "units_sold", "total_revenue", "avg_price").limit(k)
 
 
 def category_order_value(lines: DataFrame, orders: DataFrame) -> DataFrame:
