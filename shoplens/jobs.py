@@ -17,6 +17,9 @@ from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_table
 from shoplens.session import new_run_dir
 from shoplens.sources import order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
+from shoplens.streaming import reports as streams
+from shoplens.streaming.runner import StreamPaths, run_append, run_complete
+from shoplens.streaming.source import distinct_rows, stream_table
 
 
 def _load(spark: SparkSession, folder: str) -> ShopLoad:
@@ -269,3 +272,65 @@ def export_results(spark: SparkSession, folder: str, out_dir: str | None = None)
 def dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "dashboard")
     return refresh.dashboard_refresh(spark, read_shop_tables(spark, folder), out_dir)
+
+
+# Streams: each reads its table folder as a stream and runs until caught up
+# (or on ``trigger``); ``out_dir`` holds the output table and the checkpoint,
+# so calling again with the same ``out_dir`` resumes where the last run ended.
+
+
+def _stream_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> StreamPaths:
+    return StreamPaths(out_dir or new_run_dir(spark, purpose))
+
+
+def stream_events_ingest(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Append cleaned, distinct event rows to an events table; return the table."""
+    rows = distinct_rows(stream_table(spark, folder, "shop_events"))
+    return run_append(spark, rows, _stream_dir(spark, out_dir, "stream-events"), trigger)
+
+
+def _run_events(spark, folder, out_dir, trigger, purpose, state_of, finish):
+    state = state_of(stream_table(spark, folder, "shop_events"))
+    return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
+
+
+def _run_orders(spark, folder, out_dir, trigger, purpose, state_of, finish):
+    state = state_of(stream_table(spark, folder, "shop_orders"))
+    return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
+
+
+def stream_event_type_mix(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_events(spark, folder, out_dir, trigger, "stream-event-mix", streams.event_type_counts, streams.event_type_mix)
+
+
+def stream_funnel(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_events(spark, folder, out_dir, trigger, "stream-funnel", streams.stage_counts, streams.funnel_report)
+
+
+def stream_cart_abandonment(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_events(
+        spark, folder, out_dir, trigger, "stream-cart",
+        lambda ev: streams.stage_counts(ev, streams.CART_TYPES), streams.cart_abandonment_report,
+    )
+
+
+def stream_funnel_by_device(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_events(spark, folder, out_dir, trigger, "stream-device", streams.device_counts, streams.funnel_by_device_report)
+
+
+def stream_daily_active_users(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_events(spark, folder, out_dir, trigger, "stream-dau", streams.daily_visitor_counts, streams.daily_active_users_report)
+
+
+def stream_revenue_summary(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_orders(spark, folder, out_dir, trigger, "stream-revenue", streams.order_totals, streams.revenue_summary_report)
+
+
+def stream_weekly_revenue(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_orders(spark, folder, out_dir, trigger, "stream-weekly", streams.weekly_order_totals, streams.weekly_revenue_report)
+
+
+def stream_channel_revenue_share(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
+    return _run_orders(
+        spark, folder, out_dir, trigger, "stream-channel", streams.channel_order_totals, streams.channel_revenue_share_report
+    )

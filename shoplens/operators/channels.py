@@ -118,7 +118,11 @@ def channel_roas_unrounded(events: DataFrame, orders: DataFrame, spend: DataFram
 
 def channel_revenue_share(orders: DataFrame) -> DataFrame:
     """Revenue, share of revenue, orders and mean order per order channel."""
-    per_channel = channel_orders(orders)
+    return revenue_share_from_totals(channel_orders(orders))
+
+
+def revenue_share_from_totals(per_channel: DataFrame) -> DataFrame:
+    """Shares from (channel, order_total, order_count), one row per channel."""
     total = F.sum("order_total").over(whole_result())
     return per_channel.select(
         "channel",

@@ -20,23 +20,32 @@ from shoplens.functions.exact import pct
 from shoplens.functions.windows import whole_result
 from shoplens.schemas import FUNNEL_STAGES
 
+def _stage_order(stages) -> F.Column:
+    return F.array_position(F.array(*[F.lit(s) for s in stages]), F.col("stage"))
+
+
 def stage_users(events: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
-    """(stage, stage_order, users) for every stage that has events."""
+    """(stage, users, stage_order) for every stage that has events."""
     stages = list(stages)
-    order = F.array_position(F.array(*[F.lit(s) for s in stages]), F.col("stage"))
     return (
         events.filter(F.col("event_type").isin(stages))
         .select(F.col("event_type").alias("stage"), "user_id")
         .distinct()
         .groupBy("stage")
         .agg(F.count(F.lit(1)).alias("users"))
-        .withColumn("stage_order", order)
+        .withColumn("stage_order", _stage_order(stages))
     )
 
 
 def funnel(events: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     """Users per present stage, % of the previous present stage and % of the first stage."""
-    counts = stage_users(events, stages)
+    return funnel_from_counts(stage_users(events, stages), stages)
+
+
+def funnel_from_counts(counts: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
+    """The funnel from (stage, users) rows, one per present stage."""
+    stages = list(stages)
+    counts = counts.withColumn("stage_order", _stage_order(stages))
     prev = F.lag("users").over(Window.orderBy("stage_order"))
     first = F.max(F.when(F.col("stage") == stages[0], F.col("users"))).over(whole_result())
     return (
@@ -96,6 +105,11 @@ def cart_abandonment(events: DataFrame) -> DataFrame:
         F.count_if(F.col("cart")).alias("atc_users"),
         F.count_if(F.col("bought")).alias("purchasers"),
     )
+    return abandonment_from_totals(totals)
+
+
+def abandonment_from_totals(totals: DataFrame) -> DataFrame:
+    """Abandonment from one row of (atc_users, purchasers)."""
     return totals.select(
         "atc_users",
         "purchasers",
@@ -114,6 +128,11 @@ def funnel_by_device(events: DataFrame) -> DataFrame:
         F.count_if("bought").alias("purchasers"),
         F.count_if("cart").alias("cart_users"),
     )
+    return device_funnel_from_counts(per_device)
+
+
+def device_funnel_from_counts(per_device: DataFrame) -> DataFrame:
+    """Conversion and abandonment from (device_type, visitors, purchasers, cart_users)."""
     return per_device.select(
         "device_type",
         "visitors",

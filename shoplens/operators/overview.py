@@ -25,6 +25,11 @@ def share_of_rows(df: DataFrame, column: str, count_name: str, pct_name: str) ->
     The window sum runs over the aggregated rows only, one per value.
     """
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
+    return share_from_counts(counts, column, count_name, pct_name)
+
+
+def share_from_counts(counts: DataFrame, column: str, count_name: str, pct_name: str) -> DataFrame:
+    """Share of all rows from per-value row counts, most frequent first."""
     total = F.sum(count_name).over(whole_result())
     return counts.select(column, count_name, pct(F.col(count_name), total, 1).alias(pct_name)).orderBy(
         F.col(count_name).desc()

@@ -18,6 +18,11 @@ def revenue_summary(orders: DataFrame) -> DataFrame:
         F.max("total_amount").alias("hi"),
         F.sum(F.col("coupon_used").cast("bigint")).alias("orders_with_coupon"),
     )
+    return summary_from_totals(agg)
+
+
+def summary_from_totals(agg: DataFrame) -> DataFrame:
+    """The summary from one row of (total_orders, revenue, lo, hi, orders_with_coupon)."""
     return agg.select(
         "total_orders",
         money("revenue").alias("total_revenue"),
@@ -58,11 +63,23 @@ def weekly_revenue(orders: DataFrame) -> DataFrame:
     A week that spans New Year gives two rows, one per year, with the same
     ``week_start``.
     """
-    per_week = orders.groupBy(
-        F.year(calendar_date("order_ts")).alias("year"),
-        monday_week_number("order_ts").alias("week_num"),
-        week_start("order_ts").alias("week_start"),
-    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue"))
+    per_week = orders.groupBy(*week_keys("order_ts")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")
+    )
+    return weekly_from_totals(per_week)
+
+
+def week_keys(ts: str) -> list[F.Column]:
+    """Calendar year, Monday-based week number (0 to 53) and the week's Monday."""
+    return [
+        F.year(calendar_date(ts)).alias("year"),
+        monday_week_number(ts).alias("week_num"),
+        week_start(ts).alias("week_start"),
+    ]
+
+
+def weekly_from_totals(per_week: DataFrame) -> DataFrame:
+    """Weekly rows from (year, week_num, week_start, orders, revenue)."""
     return per_week.select(
         "year",
         "week_num",

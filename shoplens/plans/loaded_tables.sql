@@ -124,4 +124,12 @@ r_ad_spend AS (
 ),
 l_ad_spend AS (
   SELECT spend_id, spend_date, channel, spend_usd FROM r_ad_spend WHERE reason IS NULL
+),
+-- The rows the running reports count: labels cleaned, exact repeats once,
+-- no other check.
+s_shop_events AS (
+  SELECT event_id, user_id, session_id, event_type, event_ts, channel, device_type FROM c_shop_events
+),
+s_shop_orders AS (
+  SELECT order_id, user_id, order_ts, total_amount, channel, device_type, coupon_used, coupon_code FROM c_shop_orders
 )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from shoplens.operators import channels, cohorts, customers, engagement, funnel, overview, products, revenue
 from shoplens.plans import audit
+from shoplens.streaming import reports as streams
 from shoplens.oracle import over_loaded_tables
 
 _BODIES = {
@@ -46,6 +47,25 @@ _BODIES = {
 }
 
 
+def _over_stream_input(body: str) -> str:
+    """A batch statement moved onto the rows a running report counts."""
+    return body.replace("l_shop_events", "s_shop_events").replace("l_shop_orders", "s_shop_orders")
+
+
+_STREAM_BODIES = {
+    "stream_events_ingest": streams.STREAM_EVENTS_INGEST_SQL,
+    "stream_event_type_mix": _over_stream_input(overview.EVENT_TYPE_MIX_SQL),
+    "stream_funnel": _over_stream_input(funnel.FUNNEL_SQL),
+    "stream_cart_abandonment": _over_stream_input(funnel.CART_ABANDONMENT_SQL),
+    "stream_funnel_by_device": _over_stream_input(funnel.FUNNEL_BY_DEVICE_SQL),
+    "stream_daily_active_users": streams.STREAM_DAILY_ACTIVE_USERS_SQL,
+    "stream_revenue_summary": _over_stream_input(revenue.REVENUE_SUMMARY_SQL),
+    "stream_weekly_revenue": _over_stream_input(revenue.WEEKLY_REVENUE_SQL),
+    "stream_channel_revenue_share": _over_stream_input(channels.CHANNEL_REVENUE_SHARE_SQL),
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Complete DuckDB statements, keyed by report name."""
-    return {name: over_loaded_tables(body) for name, body in _BODIES.items()}
+    bodies = {**_BODIES, **_STREAM_BODIES}
+    return {name: over_loaded_tables(body) for name, body in bodies.items()}

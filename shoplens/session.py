@@ -17,6 +17,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Streaming state (distinct rows and users) lives in RocksDB: it spills to
+    # local disk instead of the executor heap and checkpoints incrementally.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Wall-clock timestamps carry no zone; keep the session zone fixed anyway.
     "spark.sql.session.timeZone": "UTC",
 }

@@ -7,6 +7,7 @@ table folders; it has no default.
 from __future__ import annotations
 
 import os
+import re
 import sys
 import tempfile
 from pathlib import Path
@@ -39,7 +40,8 @@ def spark(scratch):
 @pytest.fixture()
 def out_dir(scratch, request) -> str:
     """A new folder for one test's written outputs."""
-    return tempfile.mkdtemp(prefix=f"{request.node.name[:40]}-", dir=scratch)
+    safe = re.sub(r"[^A-Za-z0-9_]+", "-", request.node.name)[:40]
+    return tempfile.mkdtemp(prefix=f"{safe}-", dir=scratch)
 
 
 def duck_views(folder: str):
