@@ -10,6 +10,7 @@ a rerun after a stop leaves exactly one file per result.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,20 +87,20 @@ def write_single_csv(spark: SparkSession, df: DataFrame, target: str) -> None:
     fs.delete(stage_path, True)
 
 
-def export_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def export_results(spark: SparkSession, results: dict[str, DataFrame], out_dir: str, parallel_jobs: int = 8) -> DataFrame:
     """Write each result as ``result_<export>.csv`` and report data lines per file.
 
     ``results`` maps report names to ordered result DataFrames; reports not in
-    :data:`EXPORTS` are ignored.  Counts are read back from the written files.
+    :data:`EXPORTS` are ignored.  The files are independent small jobs, so up
+    to ``parallel_jobs`` are submitted at once.  Counts are read back from the
+    written files.
     """
     out_dir = out_dir.rstrip("/")
-    written = []
-    for report, export in EXPORTS.items():
-        if report not in results:
-            continue
-        target = f"{out_dir}/result_{export}.csv"
-        write_single_csv(spark, results[report], target)
-        written.append((export, target))
+    written = [(export, f"{out_dir}/result_{export}.csv") for report, export in EXPORTS.items() if report in results]
+    by_export = {export: report for report, export in EXPORTS.items()}
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        for done in [pool.submit(write_single_csv, spark, results[by_export[e]], t) for e, t in written]:
+            done.result()
     counts = [
         spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(export).alias("result_name"), "rows_written"

@@ -9,6 +9,7 @@ overwritten in place, so a rerun after a stop finishes without duplicates.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,17 +54,27 @@ def report_datasets(loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Load, compute and write every dataset and export under ``out_dir``; row count per dataset."""
+def dashboard_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, parallel_jobs: int = 8) -> DataFrame:
+    """Load, compute and write every dataset and export under ``out_dir``; row count per dataset.
+
+    The datasets are independent jobs over the written tables; up to
+    ``parallel_jobs`` of them are submitted at once so the scheduler can keep
+    every core busy instead of running one small job after another.
+    """
     out_dir = out_dir.rstrip("/")
     write_loaded_tables(spark, raw, f"{out_dir}/loaded")
     loaded = read_loaded_tables(spark, f"{out_dir}/loaded")
     datasets = report_datasets(loaded)
-    for name, df in datasets.items():
+
+    def write(name: str) -> None:
         # Results are small aggregates; one ordered file per dataset.
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/datasets/{name}")
+        datasets[name].coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/datasets/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        for done in [pool.submit(write, name) for name in datasets]:
+            done.result()
     written = {name: spark.read.parquet(f"{out_dir}/datasets/{name}") for name in datasets}
-    export_results(spark, {r: written[r] for r in EXPORTS}, f"{out_dir}/exports")
+    export_results(spark, {r: written[r] for r in EXPORTS}, f"{out_dir}/exports", parallel_jobs)
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset_name"), "row_count")
         for name, df in written.items()
