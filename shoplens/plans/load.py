@@ -10,20 +10,21 @@ Per table, parents first:
    first-column value), ``orphan`` (its parent key matches no loaded parent row);
 4. the rest is loaded.
 
-Plan shape.  Steps 2 and the key check share one shuffle: rows are hash
-partitioned on the first column, which already clusters every set of equal
-rows, so the de-duplicating aggregate and the per-key window need no second
-exchange.  The parent check is a left join on the parent key; adaptive
-execution broadcasts the parent side only when its measured size is small and
-otherwise runs a sort-merge join, splitting the partitions of hot keys (one
-automated client can own a large share of the click log).
+Plan shape.  Step 2 is an aggregate over every column, partially computed in
+each task before the shuffle, so copies of one row collapse where they are
+read however many there are.  The key check counts distinct rows per key the
+same way and joins the counts back on the key.  The parent check is a left
+join on the parent key.  Adaptive execution broadcasts a side only once its
+measured size is small, and otherwise runs a sort-merge join, splitting the
+partitions of hot keys (one automated client can own a large share of the
+click log).
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import clean_labels
@@ -71,15 +72,18 @@ class ShopLoad:
         spec = TABLES[table]
         cols = self.columns(table)
         df = clean_labels(self.raw[table], spec.label_columns)
-        distinct = (
-            df.repartition(spec.key)
-            .groupBy(*cols)
-            .agg(F.count(F.lit(1)).alias(COPIES))
-        )
-        variants = F.count(F.lit(1)).over(Window.partitionBy(spec.key))
-        return distinct.withColumn(
-            REASON, row_checks(spec).when(variants > 1, "key_conflict")
-        )
+        # Partial aggregation folds copies inside each task before the shuffle,
+        # so even one row repeated across a third of the table moves as one
+        # row per task.
+        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+        # Distinct rows per key, again aggregated map-side first; joined back
+        # on the key (a hot key's partition is split by adaptive skew handling)
+        # rather than a window, which would hold all rows of one key in one task.
+        variants = distinct.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_variants"))
+        staged = distinct.join(variants, spec.key, "left").select(*cols, COPIES, "_variants")
+        return staged.withColumn(
+            REASON, row_checks(spec).when(F.col("_variants") > 1, "key_conflict")
+        ).drop("_variants")
 
     def resolved(self, table: str) -> DataFrame:
         """Every distinct row with its final reason (NULL for loaded rows) and copy count."""
