@@ -175,6 +175,11 @@ def category_order_value(spark: SparkSession, folder: str) -> DataFrame:
     return products.category_order_value(load.loaded("order_lines"), load.loaded("shop_orders"))
 
 
+def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    load = _load(spark, folder)
+    return products.category_monthly_revenue(load.loaded("order_lines"), load.loaded("shop_orders"))
+
+
 # Buyers
 
 

@@ -7,9 +7,10 @@ of all lines is combined on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.calendar import year_month
 from shoplens.functions.exact import mean, money, pct
 from shoplens.functions.windows import whole_result
 from shoplens.schemas import MONEY_SUM
@@ -84,6 +85,51 @@ def category_order_value(lines: DataFrame, orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("avg_order_value").desc())
 
 
+def category_monthly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per calendar month (yyyy-MM, of the order time) and category: orders, units,
+    revenue and the category's share of that month's revenue.
+
+    Lines are first summed per (order, category), which also folds any order
+    with very many lines on the map side, so the join with the orders carries
+    at most one row per order and category.
+    """
+    per_order = lines.groupBy("order_id", "category").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units"), F.sum(_line_revenue()).alias("rev")
+    )
+    months = orders.select("order_id", year_month("order_ts").alias("month"))
+    per_month = (
+        per_order.join(months, "order_id")
+        .groupBy("month", "category")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("units").alias("units_sold"),
+            F.sum("rev").cast(MONEY_SUM).alias("rev"),
+        )
+    )
+    month_total = F.sum("rev").over(Window.partitionBy("month"))
+    return per_month.select(
+        "month",
+        "category",
+        "orders",
+        "units_sold",
+        money("rev").alias("revenue"),
+        pct(F.col("rev"), month_total, 1, num_scale=2, den_scale=2).alias("month_share_pct"),
+    ).orderBy("month", F.col("revenue").desc(), "category")
+
+
+CATEGORY_MONTHLY_REVENUE_SQL = """
+SELECT month, category, orders, units_sold, CAST(rev AS DOUBLE) / 100 AS revenue,
+       CAST((2000 * rev + total) // (2 * total) AS DOUBLE) / 10 AS month_share_pct
+FROM (SELECT strftime(o.order_ts, '%Y-%m') AS month, l.category,
+             count(DISTINCT l.order_id) AS orders, CAST(sum(l.quantity) AS BIGINT) AS units_sold,
+             CAST(sum(l.quantity * l.unit_price) * 100 AS HUGEINT) AS rev,
+             sum(CAST(sum(l.quantity * l.unit_price) * 100 AS HUGEINT)) OVER (PARTITION BY strftime(o.order_ts, '%Y-%m')) AS total
+      FROM l_order_lines l JOIN l_shop_orders o ON l.order_id = o.order_id
+      GROUP BY 1, 2)
+ORDER BY month, revenue DESC, category
+"""
+
+
 CATEGORY_PERFORMANCE_SQL = """
 SELECT category, orders, CAST((2 * rev + 100) // 200 AS DOUBLE) AS revenue,
        CAST((2000 * rev + total) // (2 * total) AS DOUBLE) / 10 AS revenue_share_pct,

@@ -39,6 +39,7 @@ _BODIES = {
     "category_performance": products.CATEGORY_PERFORMANCE_SQL,
     "top_products": products.TOP_PRODUCTS_SQL,
     "category_order_value": products.CATEGORY_ORDER_VALUE_SQL,
+    "category_monthly_revenue": products.CATEGORY_MONTHLY_REVENUE_SQL,
     "buyer_profiles": customers.BUYER_PROFILES_SQL,
     "buyer_segments": customers.BUYER_SEGMENTS_SQL,
     "new_vs_returning_buyers": customers.NEW_VS_RETURNING_BUYERS_SQL,

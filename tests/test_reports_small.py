@@ -173,3 +173,22 @@ def test_channel_roas_uses_rounded_totals_and_free_channels(spark):
     assert perf["organic"].roas == "No Spend (Free)"
     card = {r[0]: r for r in channels.channel_scorecard(ev, od, sp).collect()}
     assert card["email"].meets_break_even is True and card["display"].roas == 0.0
+
+
+def test_category_monthly_revenue_groups_lines_by_order_month(spark):
+    od = orders(spark, [
+        ("O1", "u1", "2024-01-31 23:59:59", "0.00"),
+        ("O2", "u2", "2024-02-01 00:00:00", "0.00"),
+    ])
+    ln = lines(spark, [
+        ("I1", "O1", "P1", "Toys", "1.00", 3),
+        ("I2", "O1", "P2", "Toys", "2.00", 1),  # second line of the same order: one order
+        ("I3", "O1", "P3", "Books", "5.00", 1),
+        ("I4", "O2", "P1", "Toys", "1.25", 2),
+    ])
+    got = as_list(products.category_monthly_revenue(ln, od).collect())
+    assert got == [
+        ("2024-01", "Books", 1, 1, 5.0, 50.0),
+        ("2024-01", "Toys", 1, 4, 5.0, 50.0),
+        ("2024-02", "Toys", 1, 2, 2.5, 100.0),
+    ]
