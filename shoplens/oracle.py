@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, used to test the Spark jobs.
+"""DuckDB statements of the reports, used to test the Spark jobs.
 
 Each query's SQL is a constant beside its Spark code.  Those that read loaded
 tables refer to ``l_<table>`` (and ``r_<table>`` for the resolved rows); this

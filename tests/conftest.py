@@ -8,16 +8,12 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 import tempfile
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from shoplens.session import build_session  # noqa: E402
-from shoplens.schemas import TABLE_ORDER  # noqa: E402
+from shoplens.schemas import TABLE_ORDER
+from shoplens.session import build_session
 
 
 @pytest.fixture(scope="session")
