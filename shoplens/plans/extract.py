@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.labels import clean_labels
+from shoplens.paths import remove_own_folder
 from shoplens.schemas import SHOP_ORDERS
 
 
@@ -49,7 +50,5 @@ def merge_into_table(spark: SparkSession, orders_path: str, parsed: DataFrame) -
     staging = f"{orders_path}-merge-{uuid.uuid4().hex[:12]}"
     merge_redelivered_orders(spark.read.parquet(orders_path), parsed).write.parquet(staging)
     spark.read.parquet(staging).write.mode("overwrite").parquet(orders_path)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(staging)
-    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    remove_own_folder(spark, staging)
     return spark.read.parquet(orders_path)

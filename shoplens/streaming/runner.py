@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.paths import exists
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -31,12 +33,6 @@ class StreamPaths:
         return f"{self.base.rstrip('/')}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def run_complete(spark: SparkSession, state: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> DataFrame:
     """Run ``state`` (a streaming aggregate) and return its latest complete output.
 
@@ -57,7 +53,7 @@ def run_complete(spark: SparkSession, state: DataFrame, paths: StreamPaths, trig
         .start()
     )
     query.awaitTermination()
-    if not _exists(spark, output):
+    if not exists(spark, output):
         spark.createDataFrame([], state.schema).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 

@@ -11,22 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.labels import clean_labels
+from shoplens.paths import is_directory
 from shoplens.schemas import TABLES
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """``table`` as a stream of its raw rows, labels cleaned."""
     folder = folder.rstrip("/")
     reader = spark.readStream.schema(TABLES[table].schema).option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder}/{table}.parquet"
-    if _is_dir(spark, path):
+    if is_directory(spark, path):
         raw = reader.parquet(path)
     else:
         raw = reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
