@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.schemas import TABLES, TableSpec
+from shoplens.session import new_run_dir
 
 # Sort order that numbers a spend feed delivered without its spend_id.
 SPEND_ID_ORDER = ("spend_date", "channel", "spend_usd")
@@ -39,15 +40,18 @@ def declared_column(df: DataFrame, spec: TableSpec, name: str) -> SparkColumn:
 def number_rows(df: DataFrame, order_by, name: str) -> DataFrame:
     """``df`` with ``name`` = 1..n following ``order_by``; rows tied on it take consecutive numbers.
 
-    The sorted rows are written once (checkpoint) so that the partition sizes
-    and the positions come from the same materialised data.
+    The sorted rows are written once, to a new folder under the shared folder,
+    so that the partition sizes and the positions come from the same data.
     """
-    tagged = (
+    spark = df.sparkSession
+    path = new_run_dir(spark, "numbering")
+    (
         df.orderBy(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), _POSITION_BITS))
-        .checkpoint()
+        .write.parquet(path)
     )
+    tagged = spark.read.parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

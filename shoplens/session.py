@@ -6,6 +6,7 @@ is for scripts and tests that start their own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,24 @@ def build_session(master: str = "local[*]", app: str = "shoplens", shuffle_parti
     return spark
 
 
+_LOCAL_SCRATCH: list[str] = []
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir``; it must be set, since a folder local to
-    one machine would not survive the loss of an executor.
+    Taken from ``spark.checkpoint.dir``.  On a cluster it must be set, since a
+    folder local to one machine would not survive the loss of an executor.  A
+    local-mode session, where that one machine is the whole cluster, falls
+    back to a new temporary folder for the process.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.startswith("local"):
+        if not _LOCAL_SCRATCH:
+            _LOCAL_SCRATCH.append(tempfile.mkdtemp(prefix="shoplens-"))
+        d = _LOCAL_SCRATCH[0]
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return d.rstrip("/")
