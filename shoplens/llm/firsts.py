@@ -30,7 +30,7 @@ PACKETS = "bucket int, block string, keys binary, at binary, ids binary, base lo
 ANSWERS = "block string, earlier binary, shared binary, note binary"
 
 
-def bucket_count(total_bytes: int, per_bucket: int = 32 << 20) -> int:
+def bucket_count(total_bytes: int, per_bucket: int = 8 << 20) -> int:
     return max(16, -(-total_bytes // per_bucket))
 
 

@@ -77,7 +77,7 @@ def binary_parts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at.astype(np.int64), np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
 
 
-def text_blocks(column: pa.Array, limit: int = 4 << 20) -> Iterator[Block]:
+def text_blocks(column: pa.Array, limit: int = 2 << 20) -> Iterator[Block]:
     if not len(column):
         return
     at, data = binary_parts(column)
