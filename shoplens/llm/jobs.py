@@ -8,10 +8,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import substring_dedup
+from shoplens.llm import decontaminate, line_dedup, mixing, simhash_dedup, substring_dedup, suffix_dedup
 from shoplens.llm.texts import table
 
 
 def substring_report(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that an earlier one already has, in windows of 13."""
     return substring_dedup.repeat_report(table(spark, folder, "documents"), window=13)
+
+
+def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document inside strings of 100 bytes that start earlier in the corpus."""
+    return suffix_dedup.repeated_bytes_report(table(spark, folder, "documents"), length=100)
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose SimHash fingerprints are linked by at most 2 differing bits."""
+    return simhash_dedup.near_components(table(spark, folder, "documents"), shingle=3, bits=2)
+
+
+def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document inside 10-word phrases of benchmark items."""
+    return decontaminate.contamination_report(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+
+
+def template_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines whose template at least 10 documents share."""
+    cleaned = line_dedup.drop_template_lines(table(spark, folder, "documents"), dropped_col="n_dropped")
+    return cleaned.select("doc_id", "n_dropped", "text")
+
+
+#: The crawl is one large source; all others are curated.
+MIX_LEVELS = {"domain": "if(source = 'src0', 'crawl', 'curated')", "lang": "lang", "source": "source"}
+MIX_WEIGHTS = {"domain": {"crawl": 0.4, "curated": 0.6}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
+
+
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` mixed to the production weights, as many tokens as before, each document up to four times."""
+    return mixing.mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, share=1.0, max_epochs=4, seed=20240101)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents and epochs that bring the corpus to its target weights."""
+    return mixed_documents(table(spark, folder, "documents")).select("doc_id", "epoch", "lang", "source", "n_chars")
