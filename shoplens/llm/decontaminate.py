@@ -5,8 +5,8 @@ phrase.  The index maps a benchmark term to its postings: documents and word
 positions.  Matching goes from rare to frequent terms:
 
 1. Count how often each benchmark term occurs in the corpus.
-2. The postings of each phrase's rarest term, moved back by the term's offset in
-   the phrase, are the places where the phrase can start.
+2. The postings of each phrase's two rarest terms, moved back by the term's offset
+   in the phrase, are intersected: the places where the phrase can start.
 3. The postings of all its other terms, in the documents left, are intersected
    with these places.  A phrase occurs where every term is at its offset.
 
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.texts import broadcast_if_small, settled
@@ -50,7 +50,7 @@ def phrases(items: DataFrame, window: int, id_col: str, text_col: str) -> DataFr
     found = items.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("item"), F.filter(words(F.col(text_col)), lambda w: w != "").alias("w")).where("size(w) > 0")
     starts = F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - (window - 1), F.lit(1)))).alias("at")
     cut = found.select("item", "w", starts).select("item", F.slice("w", F.col("at"), F.lit(window)).alias("terms"))
-    return cut.select("item", F.sha2(F.concat_ws(" ", "terms"), 256).alias("phrase"), "terms").distinct()
+    return cut.select("item", F.xxhash64("terms").alias("phrase"), "terms").distinct()
 
 
 def occurrences(keyed: DataFrame, cut: DataFrame, slop: int = 0) -> DataFrame:
@@ -59,11 +59,14 @@ def occurrences(keyed: DataFrame, cut: DataFrame, slop: int = 0) -> DataFrame:
     offsets = settled(cut.select("phrase", "terms").distinct().select("phrase", F.size("terms").alias("n"), F.posexplode("terms").alias("k", "term")))
     terms = broadcast_if_small(settled(offsets.select("term").distinct()), F.octet_length("term") + 24)
     frequency = postings(keyed).join(terms, "term").groupBy("term").agg(F.count("*").alias("df"))
-    known = settled(offsets.join(frequency, "term", "left"))
-    rarest = known.groupBy("phrase", "n").agg(F.min(F.struct(F.coalesce("df", F.lit(0)).alias("df"), "k", "term")).alias("r")).where("r.df > 0")
-    rarest = settled(rarest.select("phrase", "n", "r.k", "r.term"))
-    small = broadcast_if_small(rarest, F.octet_length("term") + 120)
-    places = settled(postings(keyed).join(small, "term").select("doc", (F.col("pos") - F.col("k")).alias("start"), "phrase", "n"))
+    known = offsets.join(frequency, "term", "left")
+    ranked = known.withColumns({"rank": F.row_number().over(Window.partitionBy("phrase").orderBy("df", "k")), "least": F.min(F.coalesce("df", F.lit(0))).over(Window.partitionBy("phrase"))})
+    # A phrase with a term that no document has cannot occur.
+    first = 1 if slop else 2
+    rarest = settled(ranked.where((F.col("least") > 0) & (F.col("rank") <= first)).select("phrase", "n", "k", "term", F.col("rank").alias("bit")))
+    moved = postings(keyed).join(broadcast_if_small(rarest, F.octet_length("term") + 60), "term")
+    places = moved.groupBy("doc", (F.col("pos") - F.col("k")).alias("start"), "phrase", "n").agg(F.bit_or("bit").alias("bits"))
+    places = settled(places.where(F.col("bits") == F.when((F.col("n") > 1) & (F.lit(first) > 1), 3).otherwise(1)).drop("bits"))
     left = broadcast_if_small(settled(places.select("doc").distinct()), F.lit(16))
     within = postings(keyed.join(left, "doc", "left_semi")).join(terms, "term", "left_semi")
     expected = places.join(broadcast_if_small(offsets.drop("n"), F.octet_length("term") + 120), "phrase").withColumn("due", F.col("start") + F.col("k"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import decontaminate, line_dedup, mixing, simhash_dedup, substring_dedup, suffix_dedup
+from shoplens.llm import chat, decontaminate, line_dedup, mixing, quality, simhash_dedup, substring_dedup, suffix_dedup, toxicity, vector_search
 from shoplens.llm.texts import table
 
 
@@ -51,3 +51,23 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents and epochs that bring the corpus to its target weights."""
     return mixed_documents(table(spark, folder, "documents")).select("doc_id", "epoch", "lang", "source", "n_chars")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document by its nearest labelled neighbours."""
+    return quality.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document by its worst word."""
+    return toxicity.toxicity_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return vector_search.nearest(table(spark, folder, "embeddings"), "id % 100 = 0", k=10)
+
+
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendered conversations, without saves that a longer one contains."""
+    return chat.chat_examples(table(spark, folder, "conversations"))
