@@ -258,9 +258,10 @@ def order_extract_load(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def order_extract_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Load the shop tables, parse the extract and merge it into the loaded orders, in place."""
+    """Load orders and their shoppers, parse the extract and merge it into the loaded orders, in place."""
     out_dir = (out_dir or new_run_dir(spark, "order-upsert")).rstrip("/")
-    write_loaded_tables(spark, read_shop_tables(spark, folder), out_dir)
+    tables = ("shoppers", "shop_orders")
+    write_loaded_tables(spark, read_shop_tables(spark, folder, tables=tables), out_dir, tables)
     parsed = order_extract.order_extract_load(read_table(spark, folder, "order_extract_lines"))
     return extract.merge_into_table(spark, f"{out_dir}/shop_orders", parsed)
 

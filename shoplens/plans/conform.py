@@ -2,7 +2,7 @@
 
 Every declared column comes out in declared order and type.  A present column
 is cast (a value that does not fit becomes NULL rather than failing the job,
-so the load's NOT NULL check can set the row aside); an absent column gets its
+and :func:`misfit_rows` lists the rows that lose one); an absent column gets its
 declared default, or NULL where none is declared.  A present NULL stays NULL.
 
 ``spend_id`` is an auto-numbered key: when a spend feed arrives without it,
@@ -37,6 +37,15 @@ def declared_column(df: DataFrame, spec: TableSpec, name: str) -> SparkColumn:
     return F.lit(col.default).cast(col.dtype).alias(name)
 
 
+def misfit_rows(df: DataFrame, table: str) -> DataFrame:
+    """The rows of ``df`` holding a value that does not fit its declared type, with
+    the names of those columns in ``misfits``.  Conforming turns these values into NULL."""
+    spec = TABLES[table]
+    present = [c for c in spec.column_names if c in df.columns]
+    lost = [F.when(F.col(c).isNotNull() & F.col(c).try_cast(spec.column(c).dtype).isNull(), F.lit(c)) for c in present]
+    return df.withColumn("misfits", F.array_compact(F.array(*lost))).filter(F.size("misfits") > 0)
+
+
 def number_rows(df: DataFrame, order_by, name: str) -> DataFrame:
     """``df`` with ``name`` = 1..n following ``order_by``; rows tied on it take consecutive numbers.
 

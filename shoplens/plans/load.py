@@ -10,14 +10,18 @@ Per table, parents first:
    first-column value), ``orphan`` (its parent key matches no loaded parent row);
 4. the rest is loaded.
 
-Plan shape.  Step 2 is an aggregate over every column, partially computed in
-each task before the shuffle, so copies of one row collapse where they are
-read however many there are.  The key check counts distinct rows per key the
-same way and joins the counts back on the key.  The parent check is a left
-join on the parent key.  Adaptive execution broadcasts a side only once its
-measured size is small, and otherwise runs a sort-merge join, splitting the
-partitions of hot keys (one automated client can own a large share of the
-click log).
+Plan shape.  Reports read the loaded rows from one aggregate per key: the smallest
+and largest hash of the whole row tell whether all rows of a key are equal, and the
+smallest value of a column is then its value.  That is one scan and one shuffle, and
+tasks fold the rows of a key before they shuffle them.  Columns that a report does
+not use are read for the hash but not shuffled.
+
+The click log's parent check deals each user's rows over several tasks, since one
+automated client can own a large share of them.  The user list is repeated for each,
+by its key column alone.
+
+Jobs that also need the rows set aside use ``resolved``: an aggregate over every
+column, and distinct rows per key counted from it and joined back on the key.
 """
 
 from __future__ import annotations
@@ -32,6 +36,9 @@ from shoplens.schemas import TABLE_ORDER, TABLES, TableSpec
 
 REASONS = ("null", "too_long", "key_conflict", "orphan")
 
+#: Tasks that share the rows of one parent key, for tables where one can own a large share.
+PARENT_SPLITS = {"shop_events": 8}
+
 COPIES = "_copies"
 REASON = "_reason"
 
@@ -77,8 +84,7 @@ class ShopLoad:
         # row per task.
         distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
         # Distinct rows per key, again aggregated map-side first; joined back
-        # on the key (a hot key's partition is split by adaptive skew handling)
-        # rather than a window, which would hold all rows of one key in one task.
+        # on the key.
         variants = distinct.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_variants"))
         staged = distinct.join(variants, spec.key, "left").select(*cols, COPIES, "_variants")
         return staged.withColumn(
@@ -109,7 +115,28 @@ class ShopLoad:
         """The loaded rows of ``table``, with the input's columns and types."""
         if table in self.loaded_parents:
             return self.loaded_parents[table]
-        return self.resolved(table).filter(F.col(REASON).isNull()).select(*self.columns(table))
+        spec, cols = TABLES[table], self.columns(table)
+        rows = clean_labels(self.raw[table], spec.label_columns)
+        # A hash skips NULLs, so their places are hashed too.
+        whole_row = F.xxhash64(*cols, *(F.col(c).isNull() for c in cols))
+        single = (
+            rows.withColumn("_row", whole_row)
+            .groupBy(spec.key)
+            .agg(*(F.min(c).alias(c) for c in cols if c != spec.key), F.min("_row").alias("_least"), F.max("_row").alias("_most"))
+            .filter(F.col("_least") == F.col("_most"))
+            .filter(row_checks(spec).isNull())
+            .select(*cols)
+        )
+        if spec.parent is None:
+            return single
+        child_col, parent_table, parent_col = spec.parent
+        parents = self.loaded(parent_table).select(F.col(parent_col).alias(child_col))
+        splits = PARENT_SPLITS.get(table)
+        if not splits:
+            return single.join(parents, child_col, "left_semi").select(*cols)
+        dealt = single.withColumn("_split", F.pmod(F.xxhash64(spec.key), F.lit(splits)))
+        everywhere = parents.withColumn("_split", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(splits - 1).cast("bigint"))))
+        return dealt.join(everywhere, [child_col, "_split"], "left_semi").select(*cols)
 
     def quarantined(self, table: str) -> DataFrame:
         """Rows set aside, with their full values and the reason."""

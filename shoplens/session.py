@@ -27,10 +27,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "shoplens", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "shoplens", shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """A session with the recommended settings.
+
+    Without ``master`` the one given to ``spark-submit`` or in the environment holds.
+    Without ``shuffle_partitions`` Spark's own setting holds; adaptive execution
+    merges partitions that turn out small.  A stream keeps the number it starts with.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for k, v in conf.items():

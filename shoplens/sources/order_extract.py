@@ -25,16 +25,17 @@ HEADER_FIELDS = ("order_id", "user_id", "order_ts", "total_amount", "channel", "
 HEADER = ",".join(HEADER_FIELDS)
 REQUIRED = ("order_id", "user_id", "order_ts", "total_amount", "channel", "device_type")
 
+# ``$`` would also match before a final line break, so patterns end in ``\z``.
 # A comma with an even number of double quotes after it lies outside quotes.
-_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
-_AMOUNT = r"^[0-9]+(\.[0-9]{0,2})?$"
+_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_AMOUNT = r"^[0-9]+(\.[0-9]{0,2})?\z"
 _BOM = "﻿"
 
 
 def _text() -> F.Column:
-    t = F.regexp_replace(F.col("line_text"), "\r$", "")
-    return F.when(t.startswith(_BOM), F.substring(t, 2, 1 << 30)).otherwise(t)
+    t = F.regexp_replace(F.col("line_text"), r"\r\z", "")
+    return F.when(t.startswith(_BOM), F.substr(t, F.lit(2))).otherwise(t)
 
 
 def _timestamp(field: F.Column) -> F.Column:
@@ -50,7 +51,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     body = lines.select("source_file", "line_no", "line_text", text.alias("_text")).filter(
         (F.col("_text") != "") & (F.col("_text") != HEADER)
     )
-    fields = F.transform(F.split(F.col("_text"), _SPLIT), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    fields = F.transform(F.split(F.col("_text"), _SPLIT), lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
     return body.withColumn("_fields", fields)
 
 

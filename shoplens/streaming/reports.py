@@ -110,7 +110,12 @@ def order_totals(orders: DataFrame) -> DataFrame:
 
 
 def revenue_summary_report(totals: DataFrame) -> DataFrame:
-    return revenue.summary_from_totals(totals)
+    # Aggregated once more, so that an empty feed still gives its one row.
+    row = totals.agg(
+        F.coalesce(F.max("total_orders"), F.lit(0)).alias("total_orders"),
+        *(F.max(c).alias(c) for c in ("revenue", "lo", "hi", "orders_with_coupon")),
+    )
+    return revenue.summary_from_totals(row)
 
 
 def weekly_order_totals(orders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from conftest import duck_views
 from shoplens import jobs
 from shoplens.oracle import over_loaded_tables
 from shoplens.plans import audit, conform, extract
-from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables
+from shoplens.plans.load import REASON, ShopLoad, read_loaded_tables, write_loaded_tables
 from shoplens.schemas import TABLE_ORDER
 from shoplens.sources import order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
@@ -246,3 +246,39 @@ def test_load_csv_reads_declared_types_and_keeps_bad_rows(spark, out_dir):
     assert rows["O1"]._corrupt_record is None and rows["O1"].device_type == "mobile"
     assert rows["O2"].total_amount is None and rows["O2"]._corrupt_record.startswith("O2,U2")
     assert rows["O3"].coupon_code is None and rows["O3"].channel == "direct"
+
+
+def test_extract_fields_with_stray_carriage_returns(spark):
+    good = "O1,U1,2024-03-01 10:00:00,12.50,email,mobile,1,"
+    lines = [
+        good + "SAVE10\r\r",
+        good.replace(":00,", ":00\r,") + "A",
+        good.replace("12.50", "12.50\r") + "A",
+        good + '"A\rB"',
+        "﻿" + good + "C\r",
+    ]
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)], "source_file string, line_no long, line_text string")
+    got = {r.line_no: (r._parsed, r.order_id, r.coupon_code) for r in order_extract.parse_order_lines(df).collect()}
+    assert got[0] == (True, "O1", "SAVE10\r")
+    assert not got[1][0] and not got[2][0]
+    assert got[3] == (True, "O1", "A\rB")
+    assert got[4] == (True, "O1", "C")
+
+
+def test_values_that_do_not_fit_are_listed(spark):
+    feed = spark.createDataFrame([("S1", "12"), ("S2", "soon"), ("S3", None)], "session_id string, duration_sec string")
+    assert [(r.session_id, r.misfits) for r in conform.misfit_rows(feed, "web_sessions").collect()] == [("S2", ["duration_sec"])]
+
+
+def test_reports_and_quarantine_agree_on_loaded_rows(spark, data_dir):
+    plan = ShopLoad(read_shop_tables(spark, f"{data_dir}/odd"))
+    for table in TABLE_ORDER:
+        want = plan.resolved(table).filter(f"{REASON} is null").select(*plan.columns(table))
+        got = plan.loaded(table)
+        assert got.count() == want.count() and got.exceptAll(want).isEmpty(), table
+
+
+def test_click_log_is_scanned_once_per_report(spark, data_dir):
+    plan = jobs.funnel(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "shop_events" in line]
+    assert len(scans) == 1
