@@ -33,7 +33,7 @@ def parsed_lines(docs: DataFrame, depth: int, min_tokens: int, id_col: str, text
     )
     line = F.btrim("raw", F.lit(" \t\r"))
     # Most lines have no digit, and finding that out is much cheaper than replacing.
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<! )[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(line)
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*", FIELD)).otherwise(line)
     tokens = lines.select("doc", "id", "line_no", F.split(masked, " ").alias("tokens")).where(F.size("tokens") >= min_tokens)
     return tokens.withColumns({"leaf": F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)), "line": F.xxhash64("tokens")})
 

@@ -31,3 +31,9 @@ def test_copies_and_odd_rows(documents):
     assert run(documents, []) == {}
     rows = documents([(None, text), (None, text), (3, text), (4, text + "!")])
     assert sorted(r.text for r in drop_template_lines(rows, min_docs=2).collect()) == ["", "", text, "one two three four!"]
+
+
+def test_fields_with_digits_match_whatever_their_value(documents):
+    rows = [(i, f"Page {i + 1} of {i * 7 % 90 + 3} in the printed edition\nPrinted on {i % 9 + 1}/{i % 4 + 1} in the main hall") for i in range(80)]
+    got = run(documents, rows)
+    assert got == {i: (rows[0][1], 0) if i == 0 else ("", 2) for i in range(80)}
