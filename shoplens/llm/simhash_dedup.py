@@ -12,8 +12,8 @@ Equal fingerprints are one node.  A node can have at most as many neighbours as
 there are bit patterns within the threshold (2,080 for 2 bits), so the links grow
 with the documents, however large a group of copies is.
 
-A text without words has fingerprint zero.  A NULL id counts as the largest;
-rows that share an id are one document.
+A text without words has fingerprint zero.  A NULL id counts as the largest.
+Rows that share an id but not a text are different documents.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import components
@@ -53,16 +53,21 @@ def fingerprint(body: bytes, shingle: int) -> int:
 def _fingerprints(shingle: int):
     def run(batches):
         for batch in batches:
-            marks = pa.array([fingerprint(b.as_py(), shingle) for b in batch.column(1)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), marks], names=["id", "mark"])
+            marks = pa.array([fingerprint(b.as_py(), shingle) for b in batch.column(2)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), marks], names=["id", "digest", "mark"])
 
     return run
 
 
+def row_key(id_col: str, text_col: str) -> list[Column]:
+    """The id and a hash of the text, which together tell documents apart."""
+    return [F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"), F.xxhash64(F.coalesce(F.col(text_col), F.lit(""))).alias("digest")]
+
+
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, mark): the 64-bit SimHash of each text's word shingles, as a signed number."""
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
-    return texts.mapInArrow(_fingerprints(shingle), "id long, mark long")
+    """(id, digest, mark): the 64-bit SimHash of each text's word shingles, as a signed number."""
+    texts = docs.select(*row_key(id_col, text_col), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
+    return texts.mapInArrow(_fingerprints(shingle), "id long, digest long, mark long")
 
 
 def _syndrome(words: np.ndarray) -> np.ndarray:
@@ -145,24 +150,39 @@ def near_links(marks: DataFrame, bits: int) -> DataFrame:
     return placed.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(bits), "a long, b long")
 
 
-def near_components(docs: DataFrame, shingle: int = 3, bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, fingerprint, component_id): documents linked directly or through others share the smallest id among them."""
+def grouped(docs: DataFrame, shingle: int, bits: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, digest, mark, first): ``first`` is the smallest (id, digest) of the row's component, or NULL if the row is alone."""
     marks = settled(fingerprints(docs, shingle, id_col, text_col))
-    nodes = marks.groupBy("mark").agg(F.min("id").alias("least"), F.count("*").alias("n"))
+    nodes = marks.groupBy("mark").agg(F.min(F.struct("id", "digest")).alias("least"), F.count("*").alias("n"))
     roots = components(near_links(marks, bits)).withColumnRenamed("node", "mark")
     rooted = settled(nodes.join(roots, "mark", "left").select("mark", "least", "n", F.coalesce("root", "mark").alias("root")))
-    groups = rooted.groupBy("root").agg(F.min("least").alias("component"), F.sum("n").alias("size")).where("size > 1")
-    shared = broadcast_if_small(settled(rooted.join(groups, "root").select("mark", "component")), F.lit(32))
+    groups = rooted.groupBy("root").agg(F.min("least").alias("first"), F.sum("n").alias("size")).where("size > 1")
+    shared = broadcast_if_small(settled(rooted.join(groups, "root").select("mark", "first")), F.lit(48))
+    return marks.join(shared, "mark", "left").select("id", "digest", "mark", "first")
+
+
+def near_components(docs: DataFrame, shingle: int = 3, bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(doc_id, fingerprint, component_id): documents linked directly or through others share the smallest id among them."""
     whole = lambda c: F.when(c != LAST_ID, c)
-    return marks.join(shared, "mark", "left").select(
+    return grouped(docs, shingle, bits, id_col, text_col).select(
         whole(F.col("id")).alias("doc_id"),
         F.lpad(F.lower(F.hex("mark")), 16, "0").alias("fingerprint"),
-        whole(F.coalesce("component", "id")).alias("component_id"),
+        whole(F.coalesce("first.id", "id")).alias("component_id"),
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 3, bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with only the document of the smallest id from each component."""
-    found = near_components(docs, shingle, bits, id_col, text_col)
-    gone = settled(found.where("not doc_id <=> component_id").select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("gone_id")).distinct())
-    return docs.join(broadcast_if_small(gone, F.lit(16)), F.coalesce(docs[id_col].cast("long"), F.lit(LAST_ID)) == F.col("gone_id"), "left_anti")
+    """``docs`` with one row from each component: the document of the smallest id, and of its repeated rows one."""
+    found = grouped(docs, shingle, bits, id_col, text_col).where("first is not null")
+    rows = found.groupBy("id", "digest").agg(F.count("*").alias("n"), F.first("first").alias("first"))
+    stays = (F.col("first.id") == F.col("id")) & (F.col("first.digest") == F.col("digest"))
+    spare = settled(rows.select("id", "digest", "n", stays.alias("stays")).where("n > 1 or not stays").select("id", "digest", "stays"))
+    key = row_key(id_col, text_col)
+    among = lambda keys: (key[0] == keys["id"]) & (key[1] == keys["digest"])
+    kept = docs.join(broadcast_if_small(spare, F.lit(24)), among(spare), "left_anti")
+    repeated = spare.where("stays")
+    if repeated.isEmpty():
+        return kept
+    copies = docs.join(broadcast_if_small(repeated, F.lit(24)), among(repeated), "left_semi")
+    once = copies.withColumns({"__id": key[0], "__digest": key[1]}).dropDuplicates(["__id", "__digest"])
+    return kept.unionByName(once.drop("__id", "__digest"))

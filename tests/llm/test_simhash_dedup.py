@@ -72,3 +72,9 @@ def test_odd_rows(documents):
     got = sorted((str(r.doc_id), str(r.component_id)) for r in near_components(documents([(None, "a b"), (4, "a b"), (4, "a b"), (None, "other words here now")])).collect())
     assert got == [("4", "4"), ("4", "4"), ("None", "4"), ("None", "None")]
     assert fingerprint(b"", 3) == 0
+
+
+def test_one_row_stays_of_each_component(documents):
+    kept = lambda rows: sorted((str(r.doc_id), r.text) for r in drop_near_copies(documents(rows)).collect())
+    assert kept([(None, "a b"), (4, "a b"), (4, "a b"), (None, "other words here now")]) == [("4", "a b"), ("None", "other words here now")]
+    assert kept([(7, "a b"), (7, "quite another text"), (3, "a b"), (None, "x y"), (None, "x y")]) == [("3", "a b"), ("7", "quite another text"), ("None", "x y")]
