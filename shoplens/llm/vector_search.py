@@ -11,7 +11,8 @@ The k best of each cell are then merged.
 Components become floor(1024 x) before anything else, so scores are whole numbers
 and ties are exact.  They go to the smaller id.  Vectors that are NULL, or hold a
 NULL or non-finite component, take no part, nor do rows without an id.  Vectors of
-different lengths never meet.
+different lengths never meet.  Repeated rows count once; different vectors that
+share an id each take a place of their own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm.texts import settled
+
 LEAF = 64
 SPREAD = 16
 SCALE = 1024
@@ -120,7 +123,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, id_col: str = "vec_i
     whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * SCALE).cast("long"))
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     usable = vectors.where(F.col(id_col).isNotNull() & F.coalesce(finite, F.lit(False)) & (F.size(vector_col) > 0))
-    rows = usable.select(F.col(id_col).cast("long").alias("id"), whole.alias("v")).withColumn("size", F.size("v"))
+    # Repeats go before the search, where they would take up places among the k best.
+    rows = settled(usable.select(F.col(id_col).cast("long").alias("id"), whole.alias("v")).distinct()).withColumn("size", F.size("v"))
     queries = rows.where(is_query)
     n, m = rows.count(), queries.count()
     data_blocks, query_blocks = max(1, -(-n // vectors_per_cell)), max(1, -(-m // queries_per_cell))
@@ -130,4 +134,4 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, id_col: str = "vec_i
     right = rows.withColumn("b", block(2, data_blocks)).withColumn("a", every(query_blocks))
     met = left.groupBy("size", "a", "b").cogroup(right.groupBy("size", "a", "b")).applyInArrow(_cell(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return met.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return met.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -29,3 +29,9 @@ def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.0]), (1, [0.5, 0.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in nearest(table, "id = 0").collect()] == [(0, 1, 1, 1024 * 512)]
     assert nearest(table.limit(0), "id = 0").count() == 0
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [0.875, 0.0])] * 12 + [(i, [0.75 - i / 64, 0.0]) for i in range(2, 20)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert [(r["rank"], r.vec_id) for r in nearest(table, "id = 0").orderBy("rank").collect()] == [(i, i) for i in range(1, 11)]
