@@ -2,10 +2,12 @@
 
 Lines are parsed as log lines are: down a tree of fixed depth, by token count and
 then by leading tokens, where a token with a digit counts as a variable field.
-In a leaf, a token that at least ``min_docs`` lines have at its position is part
-of the template; the others are variable fields as well.  A template recurs if
-enough of its tokens are fixed and at least ``min_docs`` documents have it.  Its
-lines stay in the document with the smallest id and go from all others.
+In a leaf, a token that a large enough share of the lines have at its position is
+part of the template; the others are variable fields as well.  A template recurs
+if enough of its tokens are fixed and at least ``min_docs`` documents have it.  A
+line that is rare in its leaf, but which ``min_docs`` documents have with the same
+tokens, is a template by itself.  The lines of a template stay in the document with
+the smallest id and go from all others.
 
 Lines of fewer than ``min_tokens`` tokens always stay.  A NULL text becomes an
 empty one.  A NULL id counts as the largest; rows that share an id keep the same
@@ -38,26 +40,23 @@ def parsed_lines(docs: DataFrame, depth: int, min_tokens: int, id_col: str, text
     return tokens.withColumns({"leaf": F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)), "line": F.xxhash64("tokens")})
 
 
-def template_lines(docs: DataFrame, min_docs: int, depth: int, min_tokens: int, fixed: float, id_col: str, text_col: str) -> DataFrame:
+def template_lines(docs: DataFrame, min_docs: int, depth: int, min_tokens: int, fixed: float, share: float, id_col: str, text_col: str) -> DataFrame:
     """(doc, line_no) of every line that goes."""
     parsed = parsed_lines(docs, depth, min_tokens, id_col, text_col)
     lines = settled(parsed.drop("tokens"))
     # Copies of a line collapse here, so a line on every page costs one row.
     variants = settled(lines.select("leaf", "line", "doc").distinct().groupBy("leaf", "line").agg(F.count("*").alias("docs")))
-    busy = settled(variants.groupBy("leaf").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("leaf"))
-    texts = parsed.join(broadcast_if_small(busy, F.lit(16)), "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"))
-    tokens = settled(texts.join(variants, ["leaf", "line"])).select("leaf", "line", "docs", F.posexplode("tokens").alias("at", "token"))
-    tokens = tokens.withColumn("token", F.xxhash64("token"))
-    common = tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("n")).where((F.col("n") >= min_docs) & (F.col("token") != F.xxhash64(F.lit(FIELD))))
+    busy = settled(variants.groupBy("leaf").agg(F.sum("docs").alias("leaf_docs")).where(F.col("leaf_docs") >= min_docs))
+    texts = parsed.join(broadcast_if_small(busy.select("leaf"), F.lit(16)), "leaf", "left_semi").groupBy("leaf", "line").agg(F.first("tokens").alias("tokens"))
+    texts = settled(texts.join(variants, ["leaf", "line"]))
+    tokens = texts.select("leaf", "line", "docs", F.posexplode("tokens").alias("at", "token")).where(F.col("token") != FIELD).withColumn("token", F.xxhash64("token"))
+    counts = tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
+    common = counts.join(broadcast_if_small(busy, F.lit(24)), "leaf").where(F.col("n") >= F.col("leaf_docs") * share).select("leaf", "at", "token")
     # A template is the set of its fixed tokens with their positions.
-    templates = (
-        tokens.join(common.drop("n"), ["leaf", "at", "token"])
-        .groupBy("leaf", "line")
-        .agg(F.count("*").alias("fixed"), F.sum(F.xxhash64("at", "token").cast("decimal(38,0)")).alias("template"))
-        .join(tokens.groupBy("leaf", "line").agg(F.count("*").alias("size")), ["leaf", "line"])
-        .where(F.col("fixed") >= F.col("size") * fixed)
-        .select("leaf", "line", F.xxhash64("leaf", "template").alias("template"))
-    )
+    patterns = tokens.join(common, ["leaf", "at", "token"]).groupBy("leaf", "line").agg(F.count("*").alias("n_fixed"), F.sum(F.xxhash64("at", "token").cast("decimal(38,0)")).alias("pattern"))
+    size, n_words = F.size("tokens"), F.size(F.array_remove("tokens", FIELD))
+    template = F.when(F.col("n_fixed") >= size * fixed, F.xxhash64("leaf", "pattern")).when((F.col("docs") >= min_docs) & (n_words >= size * fixed), F.col("line"))
+    templates = texts.join(patterns, ["leaf", "line"], "left").select("leaf", "line", template.alias("template")).where("template is not null")
     templates = broadcast_if_small(settled(templates), F.lit(32))
     matched = settled(lines.join(templates, ["leaf", "line"]).select("doc", "id", "line_no", "template"))
     first = matched.groupBy("template", "doc").agg(F.min("id").alias("id")).groupBy("template").agg(F.count("*").alias("docs"), F.min("id").alias("first"))
@@ -66,10 +65,18 @@ def template_lines(docs: DataFrame, min_docs: int, depth: int, min_tokens: int,
 
 
 def drop_template_lines(
-    docs: DataFrame, min_docs: int = 10, depth: int = 3, min_tokens: int = 4, fixed: float = 0.6, id_col: str = "doc_id", text_col: str = "text", dropped_col: str | None = None
+    docs: DataFrame,
+    min_docs: int = 10,
+    depth: int = 3,
+    min_tokens: int = 4,
+    fixed: float = 0.6,
+    share: float = 0.2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    dropped_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with recurring lines taken out of its texts; ``dropped_col``, if given, gets their number."""
-    gone = template_lines(docs, min_docs, depth, min_tokens, fixed, id_col, text_col)
+    gone = template_lines(docs, min_docs, depth, min_tokens, fixed, share, id_col, text_col)
     gone = gone.distinct().groupBy(F.col("doc").alias("__doc")).agg(F.sort_array(F.collect_list("line_no")).alias("__gone"))
     gone = broadcast_if_small(settled(gone), F.size("__gone") * 4 + 40)
     joined = docs.join(gone, F.xxhash64(docs[id_col], docs[text_col]) == F.col("__doc"), "left")

@@ -37,3 +37,16 @@ def test_fields_with_digits_match_whatever_their_value(documents):
     rows = [(i, f"Page {i + 1} of {i * 7 % 90 + 3} in the printed edition\nPrinted on {i % 9 + 1}/{i % 4 + 1} in the main hall") for i in range(80)]
     got = run(documents, rows)
     assert got == {i: (rows[0][1], 0) if i == 0 else ("", 2) for i in range(80)}
+
+
+def word(n):
+    return "".join(chr(97 + int(d)) for d in str(n))
+
+
+def test_templates_do_not_depend_on_the_number_of_lines(documents):
+    for n in (400, 4000):
+        rows = [(i, f"This story was written by {word(i % 100)} {word(i * 37 // 100 % 100)} for the evening paper") for i in range(n)]
+        # Rare among the lines that start alike, but always the same.
+        rows += [(n + i, "This story was taken from another site with their kind permission") for i in range(12)]
+        got = run(documents, rows)
+        assert sorted(i for i, (_, dropped) in got.items() if not dropped) == [0, n]
