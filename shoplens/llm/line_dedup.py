@@ -4,8 +4,8 @@ Lines are parsed as log lines are: down a tree of fixed depth, by token count an
 then by leading tokens, where a token with a digit counts as a variable field.
 In a leaf, a token that a large enough share of the lines have at its position is
 part of the template; the others are variable fields as well.  A template recurs
-if enough of its tokens are fixed and at least ``min_docs`` documents have it.  A
-line that is rare in its leaf, but which ``min_docs`` documents have with the same
+if enough of its tokens are fixed, also among those after the leading ones that all
+lines of the leaf share, and at least ``min_docs`` documents have it.  A line that is rare in its leaf, but which ``min_docs`` documents have with the same
 tokens, is a template by itself.  The lines of a template stay in the document with
 the smallest id and go from all others.
 
@@ -53,9 +53,10 @@ def template_lines(docs: DataFrame, min_docs: int, depth: int, min_tokens: int,
     counts = tokens.groupBy("leaf", "at", "token").agg(F.sum("docs").alias("n")).where(F.col("n") >= min_docs)
     common = counts.join(broadcast_if_small(busy, F.lit(24)), "leaf").where(F.col("n") >= F.col("leaf_docs") * share).select("leaf", "at", "token")
     # A template is the set of its fixed tokens with their positions.
-    patterns = tokens.join(common, ["leaf", "at", "token"]).groupBy("leaf", "line").agg(F.count("*").alias("n_fixed"), F.sum(F.xxhash64("at", "token").cast("decimal(38,0)")).alias("pattern"))
+    patterns = tokens.join(common, ["leaf", "at", "token"]).groupBy("leaf", "line").agg(F.count("*").alias("n_fixed"), F.count_if(F.col("at") >= depth).alias("n_later"), F.sum(F.xxhash64("at", "token").cast("decimal(38,0)")).alias("pattern"))
     size, n_words = F.size("tokens"), F.size(F.array_remove("tokens", FIELD))
-    template = F.when(F.col("n_fixed") >= size * fixed, F.xxhash64("leaf", "pattern")).when((F.col("docs") >= min_docs) & (n_words >= size * fixed), F.col("line"))
+    enough = (F.col("n_fixed") >= size * fixed) & (F.col("n_later") >= (size - depth) * fixed)
+    template = F.when(enough, F.xxhash64("leaf", "pattern")).when((F.col("docs") >= min_docs) & (n_words >= size * fixed), F.col("line"))
     templates = texts.join(patterns, ["leaf", "line"], "left").select("leaf", "line", template.alias("template")).where("template is not null")
     templates = broadcast_if_small(settled(templates), F.lit(32))
     matched = settled(lines.join(templates, ["leaf", "line"]).select("doc", "id", "line_no", "template"))

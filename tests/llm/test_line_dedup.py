@@ -50,3 +50,8 @@ def test_templates_do_not_depend_on_the_number_of_lines(documents):
         rows += [(n + i, "This story was taken from another site with their kind permission") for i in range(12)]
         got = run(documents, rows)
         assert sorted(i for i, (_, dropped) in got.items() if not dropped) == [0, n]
+
+
+def test_different_sentences_with_a_common_opening_stay(documents):
+    rows = [(i, f"It is the {word(i)} {word(i + 5000)}\nIt is the {word(i)}") for i in range(100)]
+    assert run(documents, rows) == {i: (text, 0) for i, text in rows}
