@@ -17,7 +17,7 @@ def test_recurring_templates_stay_once(documents):
     got = run(documents, rows, min_docs=5)
     assert got[0] == (rows[0][1], 0)
     for i in range(1, 10):
-        assert got[i] == (f"{own(i)}\nmenu\n\n{own(i + 50)}", 1)
+        assert got[i] == (f"{own(i)}\n\n{own(i + 50)}", 2)
     for i in range(3):
         assert got[100 + i][1] == 0
     got = run(documents, rows, min_docs=3)
@@ -55,3 +55,8 @@ def test_templates_do_not_depend_on_the_number_of_lines(documents):
 def test_different_sentences_with_a_common_opening_stay(documents):
     rows = [(i, f"It is the {word(i)} {word(i + 5000)}\nIt is the {word(i)}") for i in range(100)]
     assert run(documents, rows) == {i: (text, 0) for i, text in rows}
+
+
+def test_short_lines_take_part(documents):
+    rows = [(i, f"All rights reserved.\nLes.\n\n{word(i)} {i}\nPage {i}") for i in range(12)]
+    assert run(documents, rows) == {i: (text, 0) if i == 0 else (f"\n{word(i)} {i}\nPage {i}", 2) for i, text in rows}
