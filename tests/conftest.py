@@ -12,7 +12,6 @@ import tempfile
 
 import pytest
 
-from shoplens.schemas import TABLE_ORDER
 from shoplens.session import build_session
 
 
@@ -38,12 +37,3 @@ def out_dir(scratch, request) -> str:
     """A new folder for one test's written outputs."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "-", request.node.name)[:40]
     return tempfile.mkdtemp(prefix=f"{safe}-", dir=scratch)
-
-
-def duck_views(folder: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in list(TABLE_ORDER) + ["order_extract_lines"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

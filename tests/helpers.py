@@ -1,9 +1,11 @@
-"""Row comparison helpers for the tests."""
+"""Row comparison and DuckDB helpers for the tests."""
 
 from __future__ import annotations
 
 import decimal
 
+from shoplens.schemas import TABLE_ORDER
+
 
 def norm(v):
     if isinstance(v, decimal.Decimal):
@@ -24,3 +26,13 @@ def as_bag(rows) -> list[tuple]:
 
 def as_list(rows) -> list[tuple]:
     return [tuple(norm(x) for x in r) for r in rows]
+
+
+def duck_views(folder: str):
+    """A DuckDB connection with the shop tables of ``folder`` as views."""
+    import duckdb
+
+    con = duckdb.connect()
+    for t in [*TABLE_ORDER, "order_extract_lines", "shop_csv_lines"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

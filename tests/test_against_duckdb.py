@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck_views
-from helpers import as_bag
+from helpers import as_bag, duck_views
 from shoplens import jobs
 from shoplens.reference_sql import reference_sql
 

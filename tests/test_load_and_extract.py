@@ -7,7 +7,7 @@ import re
 from decimal import Decimal
 
 from builders import day, table, ts
-from conftest import duck_views
+from helpers import duck_views
 from shoplens import jobs
 from shoplens.oracle import over_loaded_tables
 from shoplens.plans import audit, conform, extract

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from builders import events, orders
-from conftest import duck_views
-from helpers import as_bag
+from helpers import as_bag, duck_views
 from shoplens import jobs
 from shoplens.functions.labels import clean_labels
 from shoplens.operators import funnel, overview, revenue
