@@ -7,8 +7,9 @@ all rows and whole texts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontaminate, line_dedup, mixing, quality, simhash_dedup, substring_dedup, suffix_dedup, toxicity, vector_search
+from shoplens.llm import chat, decontaminate, divergence, line_dedup, main_text, mixing, quality, simhash_dedup, substring_dedup, suffix_dedup, toxicity, vector_search
 from shoplens.llm.texts import table
 
 
@@ -71,3 +72,13 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Rendered conversations, without saves that a longer one contains."""
     return chat.chat_examples(table(spark, folder, "conversations"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use departs from the other sources of its language, and by which terms."""
+    return divergence.divergence(table(spark, folder, "documents"), min_docs=3, top_terms=200)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, with its length."""
+    return main_text.main_texts(table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
