@@ -15,7 +15,7 @@ from shoplens.operators import approx, channels, cohorts, customers, engagement,
 from shoplens.plans import audit, export, extract, refresh
 from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
 from shoplens.session import new_run_dir
-from shoplens.sources import order_extract
+from shoplens.sources import csv_lines, order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
 from shoplens.streaming import reports as streams
 from shoplens.streaming.runner import StreamPaths, run_append, run_complete
@@ -248,6 +248,18 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit.constraint_audit(read_shop_tables(spark, folder))
 
 
+def load_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Parse delivered CSV lines into typed tables and load those; return the parsed rows.
+
+    ``out_dir`` gets the six tables as delivered, ready for every job, the lines set aside,
+    and the loaded tables with their own quarantine under ``loaded``.
+    """
+    out_dir = (out_dir or new_run_dir(spark, "csv")).rstrip("/")
+    rows = csv_lines.write_csv_tables(read_table(spark, folder, "shop_csv_lines"), out_dir)
+    write_loaded_tables(spark, read_shop_tables(spark, out_dir), f"{out_dir}/loaded")
+    return rows
+
+
 def order_extract_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Parse the raw extract lines; write parsed rows and quarantined lines; return the parsed rows."""
     out_dir = (out_dir or new_run_dir(spark, "order-extract")).rstrip("/")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.schemas import MONEY
+from shoplens.sources.csv_lines import split_fields, without_line_end, without_mark
 
 # The header of an order extract, in file order.
 HEADER_FIELDS = ("order_id", "user_id", "order_ts", "total_amount", "channel", "device_type", "coupon_used", "coupon_code")
@@ -26,16 +27,8 @@ HEADER = ",".join(HEADER_FIELDS)
 REQUIRED = ("order_id", "user_id", "order_ts", "total_amount", "channel", "device_type")
 
 # ``$`` would also match before a final line break, so patterns end in ``\z``.
-# A comma with an even number of double quotes after it lies outside quotes.
-_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
 _TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 _AMOUNT = r"^[0-9]+(\.[0-9]{0,2})?\z"
-_BOM = "﻿"
-
-
-def _text() -> F.Column:
-    t = F.regexp_replace(F.col("line_text"), r"\r\z", "")
-    return F.when(t.startswith(_BOM), F.substr(t, F.lit(2))).otherwise(t)
 
 
 def _timestamp(field: F.Column) -> F.Column:
@@ -47,12 +40,11 @@ def _timestamp(field: F.Column) -> F.Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Non-blank, non-header lines with their fields and typed values."""
-    text = _text()
+    text = without_mark(without_line_end("line_text"))
     body = lines.select("source_file", "line_no", "line_text", text.alias("_text")).filter(
         (F.col("_text") != "") & (F.col("_text") != HEADER)
     )
-    fields = F.transform(F.split(F.col("_text"), _SPLIT), lambda f: F.regexp_replace(f, r'(?s)^"(.*)"\z', "$1"))
-    return body.withColumn("_fields", fields)
+    return body.withColumn("_fields", split_fields(F.col("_text")))
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:

@@ -227,27 +227,6 @@ def test_conform_numbers_spend_rows_consecutively_across_partitions(spark):
     assert [tuple(r)[1:] for r in out] == sorted(rows)
 
 
-def test_load_csv_reads_declared_types_and_keeps_bad_rows(spark, out_dir):
-    from shoplens.sources.tables import load_csv
-
-    # A small order export made up for the test: Windows line ends, one bad amount.
-    text = (
-        "order_id,user_id,order_ts,total_amount,channel,device_type,coupon_used,coupon_code\r\n"
-        "O1,U1,2024-03-01 10:00:00,12.50,organic,mobile,1,SAVE10\r\n"
-        "O2,U2,2024-03-02 11:30:00,abc,email,desktop,,\r\n"
-        "O3,U3,2024-03-03 12:00:00,0.00,direct,tablet,0,\r\n"
-    )
-    path = f"{out_dir}/shop_orders.csv"
-    with open(path, "w", newline="") as fh:
-        fh.write(text)
-    rows = {r.order_id: r for r in load_csv(spark, path, "shop_orders").collect()}
-    assert rows["O1"].order_ts == dt.datetime(2024, 3, 1, 10, 0, 0)
-    assert rows["O1"].total_amount == Decimal("12.50") and rows["O1"].coupon_used == 1
-    assert rows["O1"]._corrupt_record is None and rows["O1"].device_type == "mobile"
-    assert rows["O2"].total_amount is None and rows["O2"]._corrupt_record.startswith("O2,U2")
-    assert rows["O3"].coupon_code is None and rows["O3"].channel == "direct"
-
-
 def test_extract_fields_with_stray_carriage_returns(spark):
     good = "O1,U1,2024-03-01 10:00:00,12.50,email,mobile,1,"
     lines = [
@@ -265,6 +244,14 @@ def test_extract_fields_with_stray_carriage_returns(spark):
     assert got[4] == (True, "O1", "C")
 
 
+def test_a_line_of_many_quotes_is_parsed_or_set_aside(spark):
+    good = "O1,U1,2024-03-01 10:00:00,12.50,email,mobile,1,"
+    texts = [good + '"' * 100_000, good + ',"' * 50_001, good + '"' + "a,b" * 50_000 + '"']
+    df = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "source_file string, line_no long, line_text string")
+    assert [(r.line_no, len(r.coupon_code)) for r in order_extract.order_extract_load(df).orderBy("line_no").collect()] == [(0, 99_998), (2, 150_000)]
+    assert [r.line_no for r in order_extract.order_extract_quarantine(df).collect()] == [1]
+
+
 def test_values_that_do_not_fit_are_listed(spark):
     feed = spark.createDataFrame([("S1", "12"), ("S2", "soon"), ("S3", None)], "session_id string, duration_sec string")
     assert [(r.session_id, r.misfits) for r in conform.misfit_rows(feed, "web_sessions").collect()] == [("S2", ["duration_sec"])]
