@@ -57,24 +57,24 @@ def split_fields(text: Column) -> Column:
     return F.transform(F.split(F.array_join(pieces, '"'), _BETWEEN), lambda f: F.when(quoted(f), F.substr(f, F.lit(2), F.length(f) - 2)).otherwise(f))
 
 
-def typed(field: Column, dtype: T.DataType) -> Column:
-    """The field's value, or NULL where it does not fit."""
+def typed(field: str, dtype: T.DataType) -> str:
+    """SQL for a text field's value, NULL where it does not fit."""
     pattern = _PATTERNS.get(type(dtype))
-    return F.when(field.rlike(pattern), field.try_cast(dtype)) if pattern else field
+    return f"if({field} rlike r'{pattern}', try_cast({field} as {dtype.simpleString()}), null)" if pattern else field
 
 
-def _all_columns() -> dict[str, T.DataType]:
-    return {c.name: c.dtype for spec in TABLES.values() for c in spec.columns}
+#: The columns of all tables; those that share a name share a type.
+COLUMNS = {c.name: c.dtype for spec in TABLES.values() for c in spec.columns}
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file whose first line names its table's columns: the line, their number and each column's place."""
     first = lines.where("line_no = 1").withColumn("header", without_mark(without_line_end("line_text"))).withColumn("names", split_fields(F.col("header")))
     declared = F.create_map(*(x for t, spec in TABLES.items() for x in (F.lit(t), F.array(*map(F.lit, sorted(spec.column_names))))))
-    place = lambda name: F.nullif(F.array_position("names", F.lit(name)), F.lit(0)).cast("int").alias(name)
+    place = ", ".join(f"int(nullif(array_position(names, '{c}'), 0)) as {c}" for c in COLUMNS)
     return first.where(F.array_sort("names") == declared[F.col("table_name")]).select(
         F.col("source_file").alias("header_file"), F.col("table_name").alias("header_table"), "header",
-        F.size("names").alias("width"), F.struct(*map(place, _all_columns())).alias("place"),
+        F.size("names").alias("width"), F.expr(f"struct({place})").alias("place"),
     )
 
 
@@ -92,15 +92,14 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
         .where("header is null or body <> header")
         .withColumn("fields", split_fields(F.col("body")))
     )
-    columns = _all_columns()
-    field = {c: F.nullif(F.get("fields", F.col("place")[c] - 1), F.lit("")) for c in columns}
-    body = body.select(
-        "source_file", "line_no", "table_name", "line_text", "fields", "width", F.struct(*(field[c].alias(c) for c in columns)).alias("raw")
-    ).select("*", *(typed(F.col("raw")[c], dtype).alias(c) for c, dtype in columns.items()))
-    fits = F.size("fields") == F.col("width")
-    for c in columns:
-        fits = fits & (F.col("raw")[c].isNull() | F.col(c).isNotNull())
-    return body.select("source_file", "line_no", "table_name", "line_text", F.coalesce(fits, F.lit(False)).alias("loads"), *columns)
+    texts = ", ".join(f"nullif(get(fields, place.{c} - 1), '') as {c}" for c in COLUMNS)
+    values = [f"{typed(f'raw.{c}', dtype)} as {c}" for c, dtype in COLUMNS.items()]
+    fits = " and ".join(["size(fields) = width", *(f"(raw.{c} is null or {c} is not null)" for c, dtype in COLUMNS.items() if type(dtype) in _PATTERNS)])
+    return (
+        body.selectExpr("source_file", "line_no", "table_name", "line_text", "fields", "width", f"struct({texts}) as raw")
+        .selectExpr("*", *values)
+        .selectExpr("source_file", "line_no", "table_name", "line_text", f"coalesce({fits}, false) as loads", *COLUMNS)
+    )
 
 
 def write_csv_tables(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -109,14 +108,13 @@ def write_csv_tables(lines: DataFrame, out_dir: str) -> DataFrame:
     Every line is parsed once, into ``lines``.  From there each table gets its own rows and
     columns, as ``<table>.parquet``, and ``quarantine`` the lines set aside.
     """
-    spark, columns = lines.sparkSession, list(_all_columns())
-    parse_csv_lines(lines).write.mode("overwrite").partitionBy("loads", "table_name").parquet(f"{out_dir}/lines")
-    parsed = spark.read.schema(parse_csv_lines(lines).schema).parquet(f"{out_dir}/lines")
+    rows = parse_csv_lines(lines)
+    rows.write.mode("overwrite").partitionBy("loads", "table_name").parquet(f"{out_dir}/lines")
+    parsed = lines.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/lines")
     for table, spec in TABLES.items():
-        rows = parsed.where(F.col("loads") & (F.col("table_name") == table))
-        rows.select(*spec.column_names).write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
+        parsed.where(F.col("loads") & (F.col("table_name") == table)).select(*spec.column_names).write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
     parsed.where("not loads").select("source_file", "line_no", "line_text").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return parsed.where("loads").select("source_file", "line_no", "table_name", *columns)
+    return parsed.where("loads").select("source_file", "line_no", "table_name", *COLUMNS)
 
 
 def csv_file_lines(spark: SparkSession, files: dict[str, str]) -> DataFrame:
