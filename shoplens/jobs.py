@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, overview, products, revenue
+from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, journeys, overview, products, revenue, sessions
 from shoplens.plans import audit, export, extract, refresh
 from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
 from shoplens.session import new_run_dir
@@ -63,6 +63,10 @@ def session_device_share(spark: SparkSession, folder: str) -> DataFrame:
     return overview.session_device_share(_load(spark, folder).loaded("web_sessions"))
 
 
+def session_duration_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_duration_summary(_load(spark, folder).loaded("web_sessions"))
+
+
 # Funnel
 
 
@@ -74,6 +78,10 @@ def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     return funnel_ops.cart_abandonment(_events(spark, folder))
 
 
+def cart_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    return journeys.cart_reminders(_events(spark, folder))
+
+
 def funnel_by_device(spark: SparkSession, folder: str) -> DataFrame:
     return funnel_ops.funnel_by_device(_events(spark, folder))
 
@@ -121,6 +129,10 @@ def coupon_impact(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.coupon_impact(_orders(spark, folder))
 
 
+def coupon_code_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.coupon_code_performance(_orders(spark, folder))
+
+
 # Cohorts
 
 
@@ -140,6 +152,10 @@ def cohort_unpivot(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_unpivot(cohorts.cohort_retention_wide(_events(spark, folder)))
 
 
+def cohort_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.cohort_lifetime_value(_orders(spark, folder))
+
+
 # Channels
 
 
@@ -159,6 +175,11 @@ def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     return channels.channel_revenue_share(_orders(spark, folder))
 
 
+def channel_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    load = _load(spark, folder)
+    return journeys.channel_touch_attribution(load.loaded("shop_events"), load.loaded("shop_orders"))
+
+
 # Products
 
 
@@ -195,6 +216,10 @@ def new_vs_returning_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return customers.new_vs_returning_buyers(_orders(spark, folder))
 
 
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_interval(_orders(spark, folder))
+
+
 # Estimates
 
 

@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.calendar import calendar_date, month_name
-from shoplens.functions.exact import pct
+from shoplens.functions.calendar import calendar_date, month_name, month_start, year_month
+from shoplens.functions.exact import mean, pct
 from shoplens.functions.windows import whole_result
+from shoplens.schemas import MONEY_SUM
 
 QUARTER_COHORTS = ("January", "February", "March")
 WEEKS = 12
@@ -111,6 +112,32 @@ def cohort_unpivot(wide: DataFrame, weeks: int = WEEKS, cohorts=QUARTER_COHORTS)
     )
 
 
+def cohort_lifetime_value(orders: DataFrame) -> DataFrame:
+    """Cumulative revenue per buyer, by month of first order and months since.
+
+    Every cohort has a row for each month up to the last one with an order of anybody, so a
+    curve never skips a quiet month.
+    """
+    per_month = orders.groupBy("user_id", month_start("order_ts").alias("month")).agg(F.sum("total_amount").alias("revenue"))
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    active = per_month.withColumn("cohort", cohort).groupBy("cohort", "month").agg(F.count("*").alias("active_buyers"), F.sum("revenue").alias("revenue"))
+    months_since = lambda month: F.months_between(month, "cohort").cast("int")
+    cohorts = active.withColumn("last_month", F.max("month").over(whole_result())).where("month = cohort").select(
+        "cohort", F.col("active_buyers").alias("buyers"), F.explode(F.sequence(F.lit(0), months_since("last_month"))).alias("month_number")
+    )
+    known = active.select("cohort", months_since("month").alias("month_number"), "active_buyers", "revenue")
+    so_far = Window.partitionBy("cohort").orderBy("month_number")
+    return (
+        cohorts.join(known, ["cohort", "month_number"], "left")
+        .na.fill(0, ["active_buyers"])
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM))
+        .withColumn("cumulative_revenue", F.sum("revenue").over(so_far).cast(MONEY_SUM))
+        .select(year_month("cohort").alias("first_order_month"), "month_number", "buyers", "active_buyers", "revenue", "cumulative_revenue",
+                mean("cumulative_revenue", "buyers").alias("value_per_buyer"))
+        .orderBy("first_order_month", "month_number")
+    )
+
+
 _USER_WEEKS_SQL = """
 WITH v AS (SELECT user_id, event_ts FROM l_shop_events WHERE event_type = 'visit'),
 f AS (SELECT user_id, min(event_ts) AS first_visit FROM v GROUP BY user_id),
@@ -161,3 +188,18 @@ SELECT g.cohort_month, g.cohort_size, g.week_number,
 FROM grid g LEFT JOIN cw ON cw.cohort_month = g.cohort_month AND cw.week_number = g.week_number
 ORDER BY list_position(['January', 'February', 'March'], g.cohort_month), g.week_number
 """
+
+COHORT_LIFETIME_VALUE_SQL = """
+WITH o AS (SELECT user_id, total_amount, date_trunc('month', order_ts) AS m, date_trunc('month', min(order_ts) OVER (PARTITION BY user_id)) AS c FROM l_shop_orders),
+grid AS (
+  SELECT c, count(DISTINCT user_id) AS buyers, unnest(range(CAST(date_diff('month', c, (SELECT max(m) FROM o)) + 1 AS BIGINT))) AS n FROM o GROUP BY c
+),
+r AS (
+  SELECT g.c, CAST(g.n AS INTEGER) AS n, any_value(g.buyers) AS buyers, count(DISTINCT user_id) AS active_buyers, coalesce(sum(total_amount), 0) AS revenue
+  FROM grid g LEFT JOIN o ON o.c = g.c AND date_diff('month', o.c, o.m) = g.n GROUP BY g.c, g.n
+)
+SELECT strftime(c, '%Y-%m') AS first_order_month, n AS month_number, buyers, active_buyers, revenue, cumulative AS cumulative_revenue,
+       CAST((2 * CAST(cumulative * 100 AS HUGEINT) + buyers) // (2 * buyers) AS DOUBLE) / 100 AS value_per_buyer
+FROM (SELECT *, sum(revenue) OVER (PARTITION BY c ORDER BY n) AS cumulative FROM r)
+ORDER BY c, n
+"""

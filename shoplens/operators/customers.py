@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.calendar import month_name, month_start
+from shoplens.functions.calendar import calendar_date, month_name, month_start, year_month
 from shoplens.functions.exact import mean, pct
+from shoplens.functions.medians import median_of, with_positions
 from shoplens.functions.windows import whole_result
 from shoplens.schemas import MONEY_SUM
 
@@ -91,6 +92,36 @@ def new_vs_returning_buyers(orders: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Days between a buyer's consecutive orders, per month of the buyer's first order.
+
+    Orders are folded to one row per buyer and date.  Of n orders on a date, one follows the
+    buyer's previous date and the other n - 1 follow an order of the same day.
+    """
+    dates = orders.groupBy("user_id", calendar_date("order_ts").alias("day")).agg(F.count("*").alias("n"))
+    buyer = Window.partitionBy("user_id")
+    steps = dates.select(
+        "user_id", "n", year_month(F.min("day").over(buyer)).alias("first_order_month"),
+        F.datediff("day", F.lag("day").over(buyer.orderBy("day"))).alias("gap"),
+    )
+    per_month = steps.groupBy("first_order_month").agg(
+        F.count_if(F.col("gap").isNull()).alias("buyers"), (F.sum("n") - F.count_if(F.col("gap").isNull())).alias("intervals")
+    )
+    repeat = steps.groupBy("user_id", "first_order_month").agg(F.sum("n").alias("n")).groupBy("first_order_month").agg(F.count_if(F.col("n") > 1).alias("repeat_buyers"))
+    days = steps.select("first_order_month", F.inline(F.array(
+        F.struct(F.col("gap").alias("days"), F.lit(1).cast("bigint").alias("n")), F.struct(F.lit(0).alias("days"), (F.col("n") - 1).alias("n"))
+    ))).where("days is not null and n > 0")
+    counts = days.groupBy("first_order_month", "days").agg(F.sum("n").alias("n"))
+    middle = with_positions(counts, ["first_order_month"], "days", "n").groupBy("first_order_month").agg(
+        mean(F.sum(F.col("days") * F.col("n")), F.sum("n"), 1, total_scale=0).alias("avg_days"), median_of("days", "n").alias("median_days")
+    )
+    return (
+        per_month.join(repeat, "first_order_month").join(middle, "first_order_month", "left")
+        .select("first_order_month", "buyers", "repeat_buyers", "intervals", "avg_days", "median_days")
+        .orderBy("first_order_month")
+    )
+
+
 _PROFILES_SQL = """
 WITH p AS (
   SELECT user_id, count(*) AS order_count, CAST(sum(total_amount) AS DECIMAL(20, 2)) AS lifetime_spend,
@@ -127,3 +158,14 @@ FROM (SELECT date_trunc('month', o.order_ts) AS m, count(DISTINCT o.user_id) AS
       FROM l_shop_orders o JOIN f USING (user_id) GROUP BY 1)
 ORDER BY m
 """
+
+REPEAT_PURCHASE_INTERVAL_SQL = """
+WITH o AS (
+  SELECT user_id, strftime(min(order_ts) OVER (PARTITION BY user_id), '%Y-%m') AS first_order_month,
+         date_diff('day', CAST(lag(order_ts) OVER (PARTITION BY user_id ORDER BY order_ts) AS DATE), CAST(order_ts AS DATE)) AS days
+  FROM l_shop_orders
+)
+SELECT first_order_month, count(DISTINCT user_id) AS buyers, count(DISTINCT user_id) FILTER (days IS NOT NULL) AS repeat_buyers, count(days) AS intervals,
+       CAST((20 * sum(days) + count(days)) // (2 * nullif(count(days), 0)) AS DOUBLE) / 10 AS avg_days, quantile_cont(days, 0.5) AS median_days
+FROM o GROUP BY first_order_month ORDER BY first_order_month
+"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import calendar_date, month_name, month_start, monday_week_number, week_start
 from shoplens.functions.exact import mean, money, pct
+from shoplens.schemas import MONEY_SUM
 
 
 def revenue_summary(orders: DataFrame) -> DataFrame:
@@ -103,6 +104,26 @@ def coupon_impact(orders: DataFrame) -> DataFrame:
     )
 
 
+def coupon_code_performance(orders: DataFrame) -> DataFrame:
+    """Orders with a coupon per code: buyers, orders that were their buyer's first, revenue and mean order.
+
+    Orders are folded to one row per buyer and code, with the number of orders at the
+    earliest time; the buyer's first order is then among a few rows.
+    """
+    used = F.col("coupon_used") == 1
+    moments = orders.groupBy("user_id", F.coalesce(used, F.lit(False)).alias("used"), F.when(used, F.col("coupon_code")).alias("coupon_code"), "order_ts").agg(
+        F.count("*").alias("n"), F.sum("total_amount").alias("revenue")
+    )
+    per_code = moments.groupBy("user_id", "used", "coupon_code").agg(
+        F.sum("n").alias("orders"), F.sum("revenue").alias("revenue"), F.min("order_ts").alias("earliest"), F.min_by("n", "order_ts").alias("at_earliest")
+    )
+    first = F.col("earliest") == F.min("earliest").over(Window.partitionBy("user_id"))
+    totals = per_code.withColumn("first_orders", F.when(first, F.col("at_earliest")).otherwise(0)).where("used").groupBy("coupon_code").agg(
+        F.sum("orders").alias("orders"), F.count("*").alias("buyers"), F.sum("first_orders").alias("first_orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")
+    )
+    return totals.withColumn("avg_order_value", mean("revenue", "orders")).orderBy(F.desc("revenue"))
+
+
 REVENUE_SUMMARY_SQL = """
 SELECT total_orders, CAST(revenue AS DOUBLE) AS total_revenue,
        CASE WHEN total_orders > 0 THEN CAST((2 * cents + total_orders) // (2 * total_orders) AS DOUBLE) / 100 END AS avg_order_value,
@@ -140,3 +161,13 @@ SELECT coupon_used, orders,
 FROM (SELECT coupon_used, count(*) AS orders, CAST(sum(total_amount) * 100 AS HUGEINT) AS cents
       FROM l_shop_orders GROUP BY coupon_used)
 """
+
+COUPON_CODE_PERFORMANCE_SQL = """
+SELECT coupon_code, orders, buyers, first_orders, revenue,
+       CAST((2 * CAST(revenue * 100 AS HUGEINT) + orders) // (2 * orders) AS DOUBLE) / 100 AS avg_order_value
+FROM (
+  SELECT coupon_code, count(*) AS orders, count(DISTINCT user_id) AS buyers, count(*) FILTER (order_ts = first_ts) AS first_orders, sum(total_amount) AS revenue
+  FROM (SELECT *, min(order_ts) OVER (PARTITION BY user_id) AS first_ts FROM l_shop_orders) WHERE coupon_used = 1 GROUP BY coupon_code
+)
+ORDER BY revenue DESC
+"""

@@ -6,7 +6,7 @@ names; every statement reads the raw tables registered under their own names.
 
 from __future__ import annotations
 
-from shoplens.operators import channels, cohorts, customers, engagement, funnel, overview, products, revenue
+from shoplens.operators import channels, cohorts, customers, engagement, funnel, journeys, overview, products, revenue, sessions
 from shoplens.plans import audit
 from shoplens.streaming import reports as streams
 from shoplens.oracle import over_loaded_tables
@@ -43,6 +43,12 @@ _BODIES = {
     "buyer_profiles": customers.BUYER_PROFILES_SQL,
     "buyer_segments": customers.BUYER_SEGMENTS_SQL,
     "new_vs_returning_buyers": customers.NEW_VS_RETURNING_BUYERS_SQL,
+    "cart_reminders": journeys.CART_REMINDERS_SQL,
+    "channel_touch_attribution": journeys.CHANNEL_TOUCH_ATTRIBUTION_SQL,
+    "session_duration_summary": sessions.SESSION_DURATION_SUMMARY_SQL,
+    "repeat_purchase_interval": customers.REPEAT_PURCHASE_INTERVAL_SQL,
+    "cohort_lifetime_value": cohorts.COHORT_LIFETIME_VALUE_SQL,
+    "coupon_code_performance": revenue.COUPON_CODE_PERFORMANCE_SQL,
     "constraint_audit": audit.constraint_audit_sql(),
     "clean_labels": audit.CLEAN_LABELS_SQL,
 }
