@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a session and the folder holding the raw shop
 tables and returns the result as a DataFrame.
 
-Analyses run on the tables as the load would leave them (labels cleaned,
-repeats counted once, rows breaking declared constraints set aside).  Here the
-load is planned lazily in front of each analysis; :func:`dashboard_refresh`
-instead writes the loaded tables once and computes every report from them.
+Analyses run on the tables as the load leaves them (labels cleaned, repeats
+counted once, rows breaking declared constraints set aside).  The first job over
+a folder loads the tables it needs into the shared folder; later ones read the
+columns they need from there, until the folder's files change.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, journeys, overview, products, revenue, sessions
 from shoplens.plans import audit, export, extract, refresh
-from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
+from shoplens.plans.load import kept_load, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
+from shoplens.schemas import TABLE_ORDER
 from shoplens.session import new_run_dir
 from shoplens.sources import csv_lines, order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
@@ -22,33 +23,33 @@ from shoplens.streaming.runner import StreamPaths, run_append, run_complete
 from shoplens.streaming.source import distinct_rows, stream_table
 
 
-def _load(spark: SparkSession, folder: str) -> ShopLoad:
-    return ShopLoad(read_shop_tables(spark, folder))
+def _loaded(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
+    """The loaded rows of ``tables``, from the load kept for ``folder``."""
+    found = read_loaded_tables(spark, kept_load(spark, folder, tables), tables)
+    return [found[t] for t in tables]
 
 
 def _events(spark, folder):
-    return _load(spark, folder).loaded("shop_events")
+    return _loaded(spark, folder, "shop_events")[0]
 
 
 def _orders(spark, folder):
-    return _load(spark, folder).loaded("shop_orders")
+    return _loaded(spark, folder, "shop_orders")[0]
 
 
 def _lines(spark, folder):
-    return _load(spark, folder).loaded("order_lines")
+    return _loaded(spark, folder, "order_lines")[0]
 
 
 def _channel_inputs(spark, folder):
-    load = _load(spark, folder)
-    return load.loaded("shop_events"), load.loaded("shop_orders"), load.loaded("ad_spend")
+    return _loaded(spark, folder, "shop_events", "shop_orders", "ad_spend")
 
 
 # Overview
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    load = _load(spark, folder)
-    return overview.table_row_counts({t: load.loaded(t) for t in load.raw})
+    return overview.table_row_counts(dict(zip(TABLE_ORDER, _loaded(spark, folder, *TABLE_ORDER))))
 
 
 def event_type_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,11 +61,11 @@ def event_date_range(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def session_device_share(spark: SparkSession, folder: str) -> DataFrame:
-    return overview.session_device_share(_load(spark, folder).loaded("web_sessions"))
+    return overview.session_device_share(*_loaded(spark, folder, "web_sessions"))
 
 
 def session_duration_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return sessions.session_duration_summary(_load(spark, folder).loaded("web_sessions"))
+    return sessions.session_duration_summary(*_loaded(spark, folder, "web_sessions"))
 
 
 # Funnel
@@ -91,8 +92,7 @@ def funnel_dropoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    load = _load(spark, folder)
-    return funnel_ops.executive_kpis(load.loaded("shop_events"), load.loaded("shop_orders"))
+    return funnel_ops.executive_kpis(*_loaded(spark, folder, "shop_events", "shop_orders"))
 
 
 # Engagement
@@ -176,8 +176,7 @@ def channel_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    load = _load(spark, folder)
-    return journeys.channel_touch_attribution(load.loaded("shop_events"), load.loaded("shop_orders"))
+    return journeys.channel_touch_attribution(*_loaded(spark, folder, "shop_events", "shop_orders"))
 
 
 # Products
@@ -192,13 +191,11 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_order_value(spark: SparkSession, folder: str) -> DataFrame:
-    load = _load(spark, folder)
-    return products.category_order_value(load.loaded("order_lines"), load.loaded("shop_orders"))
+    return products.category_order_value(*_loaded(spark, folder, "order_lines", "shop_orders"))
 
 
 def category_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    load = _load(spark, folder)
-    return products.category_monthly_revenue(load.loaded("order_lines"), load.loaded("shop_orders"))
+    return products.category_monthly_revenue(*_loaded(spark, folder, "order_lines", "shop_orders"))
 
 
 # Buyers
@@ -253,11 +250,9 @@ def shop_tables_load(spark: SparkSession, folder: str, out_dir: str | None = Non
     return written_counts(spark, out_dir)
 
 
-def quarantined_rows(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Run the load and list every row it set aside, from the written quarantine tables."""
-    out_dir = out_dir or new_run_dir(spark, "load")
-    write_loaded_tables(spark, read_shop_tables(spark, folder), out_dir)
-    return written_quarantine(spark, out_dir)
+def quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that the load set aside, with its table, key and reason."""
+    return written_quarantine(spark, kept_load(spark, folder))
 
 
 def clean_labels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -300,21 +295,20 @@ def order_extract_upsert(spark: SparkSession, folder: str, out_dir: str | None =
     tables = ("shoppers", "shop_orders")
     write_loaded_tables(spark, read_shop_tables(spark, folder, tables=tables), out_dir, tables)
     parsed = order_extract.order_extract_load(read_table(spark, folder, "order_extract_lines"))
-    return extract.merge_into_table(spark, f"{out_dir}/shop_orders", parsed)
+    return extract.merge_into_load(spark, out_dir, parsed)
 
 
 def export_results(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the fifteen exported results as CSV files; data lines per file."""
     out_dir = (out_dir or new_run_dir(spark, "exports")).rstrip("/")
-    # Load once, then compute every exported result from the written tables.
-    write_loaded_tables(spark, read_shop_tables(spark, folder), f"{out_dir}/loaded")
-    datasets = refresh.report_datasets(read_loaded_tables(spark, f"{out_dir}/loaded"))
+    datasets = refresh.report_datasets(read_loaded_tables(spark, kept_load(spark, folder)))
     return export.export_results(spark, {r: datasets[r] for r in export.EXPORTS}, out_dir)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or new_run_dir(spark, "dashboard")
-    return refresh.dashboard_refresh(spark, read_shop_tables(spark, folder), out_dir)
+    """Load the tables, write every dataset and export under ``out_dir``; row count per dataset."""
+    loaded = read_loaded_tables(spark, kept_load(spark, folder))
+    return refresh.dashboard_refresh(spark, loaded, out_dir or new_run_dir(spark, "dashboard"))
 
 
 # Streams: each reads its table folder as a stream and runs until caught up

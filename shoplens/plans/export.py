@@ -10,12 +10,14 @@ a rerun after a stop leaves exactly one file per result.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.paths import rename
+from shoplens.store import in_parallel
+
 # Exported results: report name → export name (file result_<export>.csv).
 EXPORTS: dict[str, str] = {
     "funnel": "funnel",
@@ -79,11 +81,7 @@ def write_single_csv(spark: SparkSession, df: DataFrame, target: str) -> None:
         out.close()
         parts = [jvm.org.apache.hadoop.fs.Path(f"{staging}/part-header.csv")]
     dst = jvm.org.apache.hadoop.fs.Path(target)
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dst.toUri(), conf)
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    rename_opts = spark.sparkContext._gateway.new_array(rename, 1)
-    rename_opts[0] = rename.OVERWRITE
-    fc.rename(parts[0], dst, rename_opts)
+    rename(spark, parts[0], dst)
     fs.delete(stage_path, True)
 
 
@@ -98,9 +96,7 @@ def export_results(spark: SparkSession, results: dict[str, DataFrame], out_dir:
     out_dir = out_dir.rstrip("/")
     written = [(export, f"{out_dir}/result_{export}.csv") for report, export in EXPORTS.items() if report in results]
     by_export = {export: report for report, export in EXPORTS.items()}
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        for done in [pool.submit(write_single_csv, spark, results[by_export[e]], t) for e, t in written]:
-            done.result()
+    in_parallel([lambda e=e, t=t: write_single_csv(spark, results[by_export[e]], t) for e, t in written], parallel_jobs)
     counts = [
         spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(export).alias("result_name"), "rows_written"

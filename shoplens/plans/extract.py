@@ -10,13 +10,12 @@ the same table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens import store
 from shoplens.functions.labels import clean_labels
-from shoplens.paths import remove_own_folder
+from shoplens.plans.load import read_loaded_tables
 from shoplens.schemas import SHOP_ORDERS
 
 
@@ -38,17 +37,12 @@ def merge_redelivered_orders(loaded_orders: DataFrame, parsed: DataFrame) -> Dat
     return kept.unionByName(winners.select(*cols))
 
 
-def merge_into_table(spark: SparkSession, orders_path: str, parsed: DataFrame) -> DataFrame:
-    """Merge ``parsed`` into the orders table at ``orders_path`` and write the result there.
+def merge_into_load(spark: SparkSession, folder: str, parsed: DataFrame) -> DataFrame:
+    """Merge ``parsed`` into the loaded orders of ``folder`` and make the result its orders table.
 
-    The merged rows are first written to a staging folder made for this call,
-    then copied over ``orders_path``, so the table being read is never
-    overwritten while it is read.  Merging the same extract again gives the same
-    table, so a rerun after a stop is safe.
+    The merged table takes the old one's place in one step.  Merging the same extract
+    again gives the same table, so a rerun after a stop is safe.
     """
-    orders_path = orders_path.rstrip("/")
-    staging = f"{orders_path}-merge-{uuid.uuid4().hex[:12]}"
-    merge_redelivered_orders(spark.read.parquet(orders_path), parsed).write.parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(orders_path)
-    remove_own_folder(spark, staging)
-    return spark.read.parquet(orders_path)
+    orders = read_loaded_tables(spark, folder, ["shop_orders"])["shop_orders"]
+    store.write_tables(spark, folder, {"shop_orders": merge_redelivered_orders(orders, parsed)})
+    return read_loaded_tables(spark, folder, ["shop_orders"])["shop_orders"]

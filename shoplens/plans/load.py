@@ -10,37 +10,39 @@ Per table, parents first:
    first-column value), ``orphan`` (its parent key matches no loaded parent row);
 4. the rest is loaded.
 
-Plan shape.  Reports read the loaded rows from one aggregate per key: the smallest
-and largest hash of the whole row tell whether all rows of a key are equal, and the
-smallest value of a column is then its value.  That is one scan and one shuffle, and
-tasks fold the rows of a key before they shuffle them.  Columns that a report does
-not use are read for the hash but not shuffled.
-
-The click log's parent check deals each user's rows over several tasks, since one
-automated client can own a large share of them.  The user list is repeated for each,
-by its key column alone.
-
-Jobs that also need the rows set aside use ``resolved``: an aggregate over every
-column, and distinct rows per key counted from it and joined back on the key.
+Plan shape.  Few rows break a rule between rows, so these are found first, from few
+columns: keys with differing rows by the smallest and largest hash of their rows, and
+parent keys without a loaded parent from the distinct keys alone.  Both are folded inside
+each task before they are shuffled, which keeps an automated client that owns a large share
+of the click log to one row per task.  The rows themselves are then aggregated once, to
+count repeats, and meet only those two short lists.
+
+The loaded tables of a folder are kept in the shared folder with a mark of the files they
+came from.  Reports read them from there, and a table is loaded again only after its files,
+or those of a parent, have changed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens import store
 from shoplens.functions.labels import clean_labels
 from shoplens.schemas import TABLE_ORDER, TABLES, TableSpec
+from shoplens.session import shared_dir
+from shoplens.sources.tables import read_shop_tables, table_path
 
 REASONS = ("null", "too_long", "key_conflict", "orphan")
 
-#: Tasks that share the rows of one parent key, for tables where one can own a large share.
-PARENT_SPLITS = {"shop_events": 8}
-
 COPIES = "_copies"
 REASON = "_reason"
+#: The rows of a written table are laid out by what became of them: loaded, or a reason.
+OUTCOME = "_outcome"
+LOADED = "loaded"
 
 
 def _any(conds) -> F.Column:
@@ -69,74 +71,53 @@ class ShopLoad:
     def __init__(self, raw: dict[str, DataFrame], loaded_parents: dict[str, DataFrame] | None = None):
         self.raw = raw
         self.loaded_parents = dict(loaded_parents or {})
-        self._resolved: dict[str, DataFrame] = {}
 
     def columns(self, table: str) -> list[str]:
         return list(self.raw[table].columns)
 
-    def staged(self, table: str) -> DataFrame:
-        """Distinct cleaned rows with their copy count and the row and key checks."""
-        spec = TABLES[table]
+    def cleaned(self, table: str) -> DataFrame:
+        return clean_labels(self.raw[table], TABLES[table].label_columns)
+
+    def key_conflicts(self, table: str) -> DataFrame:
+        """Keys whose rows are not all equal, as ``_key``."""
         cols = self.columns(table)
-        df = clean_labels(self.raw[table], spec.label_columns)
-        # Partial aggregation folds copies inside each task before the shuffle,
-        # so even one row repeated across a third of the table moves as one
-        # row per task.
-        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
-        # Distinct rows per key, again aggregated map-side first; joined back
-        # on the key.
-        variants = distinct.groupBy(spec.key).agg(F.count(F.lit(1)).alias("_variants"))
-        staged = distinct.join(variants, spec.key, "left").select(*cols, COPIES, "_variants")
-        return staged.withColumn(
-            REASON, row_checks(spec).when(F.col("_variants") > 1, "key_conflict")
-        ).drop("_variants")
-
-    def resolved(self, table: str) -> DataFrame:
-        """Every distinct row with its final reason (NULL for loaded rows) and copy count."""
-        if table in self._resolved:
-            return self._resolved[table]
-        spec = TABLES[table]
-        staged = self.staged(table)
-        if spec.parent is None:
-            out = staged
-        else:
-            child_col, parent_table, parent_col = spec.parent
-            parent_keys = self.loaded(parent_table).select(
-                F.col(parent_col).alias("_parent_key"), F.lit(True).alias("_has_parent")
-            )
-            joined = staged.join(parent_keys, staged[child_col] == parent_keys["_parent_key"], "left")
-            out = joined.withColumn(
-                REASON, F.coalesce(F.col(REASON), F.when(F.col("_has_parent").isNull(), F.lit("orphan")))
-            ).drop("_parent_key", "_has_parent")
-        self._resolved[table] = out
-        return out
+        # A hash skips NULLs, so their places are hashed too.
+        whole_row = F.xxhash64(*cols, *(F.col(c).isNull() for c in cols))
+        rows = self.cleaned(table).select(F.col(TABLES[table].key).alias("_key"), whole_row.alias("_row"))
+        spread = rows.groupBy("_key").agg(F.min("_row").alias("_least"), F.max("_row").alias("_most"))
+        return spread.where("_least <> _most").select("_key")
+
+    def orphan_keys(self, table: str) -> DataFrame:
+        """Parent keys used by ``table`` that no loaded parent row has, as ``_parent``."""
+        child_col, parent_table, parent_col = TABLES[table].parent
+        used = self.raw[table].select(F.col(child_col).alias("_parent")).distinct()
+        return used.join(self.loaded(parent_table).select(F.col(parent_col).alias("_parent")), "_parent", "left_anti")
+
+    def resolved(self, table: str, found: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Every distinct row with its reason (NULL for loaded rows) and copy count.
+
+        ``found`` may hold the stored results of :meth:`key_conflicts` and :meth:`orphan_keys`.
+        """
+        spec, cols = TABLES[table], self.columns(table)
+        found = found or self.rule_breakers(table)
+        # Copies fold inside each task, so one row repeated across a third of the table moves as one row per task.
+        rows = self.cleaned(table).groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+        rows = rows.join(found["conflicts"].withColumn("_conflict", F.lit(True)), F.col(spec.key) == F.col("_key"), "left")
+        reason = row_checks(spec).when(F.col("_conflict"), "key_conflict")
+        if spec.parent is not None:
+            rows = rows.join(found["orphans"].withColumn("_orphan", F.lit(True)), F.col(spec.parent[0]) == F.col("_parent"), "left")
+            reason = reason.when(F.col("_orphan"), "orphan")
+        return rows.select(*cols, COPIES, reason.alias(REASON))
+
+    def rule_breakers(self, table: str) -> dict[str, DataFrame]:
+        found = {"conflicts": self.key_conflicts(table)}
+        return found | ({"orphans": self.orphan_keys(table)} if TABLES[table].parent else {})
 
     def loaded(self, table: str) -> DataFrame:
         """The loaded rows of ``table``, with the input's columns and types."""
         if table in self.loaded_parents:
             return self.loaded_parents[table]
-        spec, cols = TABLES[table], self.columns(table)
-        rows = clean_labels(self.raw[table], spec.label_columns)
-        # A hash skips NULLs, so their places are hashed too.
-        whole_row = F.xxhash64(*cols, *(F.col(c).isNull() for c in cols))
-        single = (
-            rows.withColumn("_row", whole_row)
-            .groupBy(spec.key)
-            .agg(*(F.min(c).alias(c) for c in cols if c != spec.key), F.min("_row").alias("_least"), F.max("_row").alias("_most"))
-            .filter(F.col("_least") == F.col("_most"))
-            .filter(row_checks(spec).isNull())
-            .select(*cols)
-        )
-        if spec.parent is None:
-            return single
-        child_col, parent_table, parent_col = spec.parent
-        parents = self.loaded(parent_table).select(F.col(parent_col).alias(child_col))
-        splits = PARENT_SPLITS.get(table)
-        if not splits:
-            return single.join(parents, child_col, "left_semi").select(*cols)
-        dealt = single.withColumn("_split", F.pmod(F.xxhash64(spec.key), F.lit(splits)))
-        everywhere = parents.withColumn("_split", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(splits - 1).cast("bigint"))))
-        return dealt.join(everywhere, [child_col, "_split"], "left_semi").select(*cols)
+        return self.resolved(table).where(F.col(REASON).isNull()).select(*self.columns(table))
 
     def quarantined(self, table: str) -> DataFrame:
         """Rows set aside, with their full values and the reason."""
@@ -186,61 +167,93 @@ def quarantine_listing(table: str, quarantined: DataFrame) -> DataFrame:
     )
 
 
-def loaded_tables(raw: dict[str, DataFrame]) -> ShopLoad:
-    return ShopLoad(raw)
+def _write_table(spark: SparkSession, plan: ShopLoad, table: str, version: str, notes: dict) -> dict:
+    """Write one table's rows once, laid out by outcome, and return its catalogue entry."""
+    found = {}
+    for name, keys in plan.rule_breakers(table).items():
+        # Stored, the short lists have a known size, by which Spark chooses how to join them.
+        keys.write.parquet(f"{version}/_{name}/{table}")
+        found[name] = spark.read.schema(keys.schema).parquet(f"{version}/_{name}/{table}")
+    rows = plan.resolved(table, found).withColumn(OUTCOME, F.coalesce(REASON, F.lit(LOADED))).drop(REASON)
+    rows.write.partitionBy(OUTCOME).parquet(f"{version}/{table}")
+    return store.entry(f"{version}/{table}", rows.schema, **notes)
 
 
-def write_loaded_tables(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, tables=TABLE_ORDER) -> dict[str, str]:
-    """Run the load and write its outputs under ``out_dir``, parents first.
+def write_loaded_tables(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, tables=TABLE_ORDER, inputs: dict[str, str] | None = None) -> None:
+    """Run the load for ``tables`` and make the results the current tables of ``out_dir``.
 
-    For each table the resolved rows (distinct rows with reason and copy count)
-    are written once to ``_resolved/<table>``; the loaded table goes to
-    ``<table>`` and the rows set aside to ``quarantine/<table>``, both read from
-    that written copy.  Children are checked against the parent as written,
-    which also cuts the lineage between tables.  Every path is overwritten, so
-    a rerun after a stop replaces outputs instead of appending twice.
+    Parents come first, and tables that do not wait for each other are written together.
+    Children are checked against their parent as written, among ``tables`` or already in
+    ``out_dir``.  All tables appear at once when the last one is written, so a rerun after
+    a stop replaces them and never appends.
     """
     out_dir = out_dir.rstrip("/")
-    written: dict[str, DataFrame] = {}
-    paths: dict[str, str] = {}
-    for table in tables:
-        spec = TABLES[table]
-        parents = {}
-        if spec.parent is not None:
-            parents[spec.parent[1]] = written[spec.parent[1]]
+    version, entries = store.new_version(out_dir), {}
+    waiting = list(tables)
+    while waiting:
+        ready = [t for t in waiting if not TABLES[t].parent or TABLES[t].parent[1] not in waiting]
+        known = {**store.catalogue(spark, out_dir), **entries}
+        parents = {t: _loaded_rows(spark, known[t]) for t in {TABLES[t].parent[1] for t in ready if TABLES[t].parent}}
         plan = ShopLoad(raw, loaded_parents=parents)
-        resolved_path = f"{out_dir}/_resolved/{table}"
-        plan.resolved(table).write.mode("overwrite").parquet(resolved_path)
-        resolved = spark.read.parquet(resolved_path)
-        cols = plan.columns(table)
-        resolved.filter(F.col(REASON).isNull()).select(*cols).write.mode("overwrite").parquet(f"{out_dir}/{table}")
-        (
-            resolved.filter(F.col(REASON).isNotNull())
-            .select(*cols, F.col(REASON).alias("reason"))
-            .write.mode("overwrite")
-            .parquet(f"{out_dir}/quarantine/{table}")
-        )
-        written[table] = spark.read.parquet(f"{out_dir}/{table}")
-        paths[table] = f"{out_dir}/{table}"
-    return paths
+        notes = [{"inputs": (inputs or {}).get(t)} for t in ready]
+        written = store.in_parallel([lambda t=t, n=n: _write_table(spark, plan, t, version, n) for t, n in zip(ready, notes)])
+        entries |= dict(zip(ready, written))
+        waiting = [t for t in waiting if t not in ready]
+    store.publish(spark, out_dir, entries)
+
+
+def _loaded_rows(spark: SparkSession, entry: dict) -> DataFrame:
+    rows = store.read_entry(spark, entry)
+    if OUTCOME not in rows.columns:  # replaced since by a plain table
+        return rows
+    return rows.where(F.col(OUTCOME) == LOADED).drop(COPIES, OUTCOME)
+
+
+def _written_rows(spark: SparkSession, out_dir: str, tables) -> dict[str, DataFrame]:
+    """Written rows as :meth:`ShopLoad.resolved` gives them."""
+    known = store.catalogue(spark, out_dir.rstrip("/"))
+    return {t: store.read_entry(spark, known[t]).withColumn(REASON, F.nullif(F.col(OUTCOME), F.lit(LOADED))).drop(OUTCOME) for t in tables}
 
 
 def written_counts(spark: SparkSession, out_dir: str, tables=TABLE_ORDER) -> DataFrame:
-    out_dir = out_dir.rstrip("/")
-    return reduce(
-        DataFrame.unionByName,
-        [load_counts(t, spark.read.parquet(f"{out_dir}/_resolved/{t}")) for t in tables],
-    )
+    return reduce(DataFrame.unionByName, [load_counts(t, rows) for t, rows in _written_rows(spark, out_dir, tables).items()])
 
 
 def written_quarantine(spark: SparkSession, out_dir: str, tables=TABLE_ORDER) -> DataFrame:
-    out_dir = out_dir.rstrip("/")
-    return reduce(
-        DataFrame.unionByName,
-        [quarantine_listing(t, spark.read.parquet(f"{out_dir}/quarantine/{t}")) for t in tables],
-    )
+    """Every row set aside, by table, key and reason; the full rows are in ``quarantined_tables``."""
+    rows = quarantined_tables(spark, out_dir, tables)
+    return reduce(DataFrame.unionByName, [quarantine_listing(t, df) for t, df in rows.items()])
+
+
+def quarantined_tables(spark: SparkSession, out_dir: str, tables=TABLE_ORDER) -> dict[str, DataFrame]:
+    rows = _written_rows(spark, out_dir, tables)
+    return {t: df.where(F.col(REASON).isNotNull()).drop(COPIES).withColumnRenamed(REASON, "reason") for t, df in rows.items()}
 
 
 def read_loaded_tables(spark: SparkSession, out_dir: str, tables=TABLE_ORDER) -> dict[str, DataFrame]:
-    out_dir = out_dir.rstrip("/")
-    return {t: spark.read.parquet(f"{out_dir}/{t}") for t in tables}
+    known = store.catalogue(spark, out_dir.rstrip("/"))
+    return {t: _loaded_rows(spark, known[t]) for t in tables}
+
+
+def with_parents(tables) -> list[str]:
+    """``tables`` and all tables their rows are checked against, parents first."""
+    needed = set(tables)
+    for t in reversed(TABLE_ORDER):
+        if t in needed and TABLES[t].parent:
+            needed.add(TABLES[t].parent[1])
+    return [t for t in TABLE_ORDER if t in needed]
+
+
+def kept_load(spark: SparkSession, folder: str, tables=TABLE_ORDER) -> str:
+    """The folder that keeps the loaded tables of ``folder``, brought up to date for ``tables``."""
+    home = f"{shared_dir(spark)}/shoplens/loaded-{sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    needed = with_parents(tables)
+    inputs = store.inputs_of(spark, {t: table_path(folder, t) for t in needed})
+    for t in needed:
+        if TABLES[t].parent:
+            inputs[t] += "/" + inputs[TABLES[t].parent[1]]
+    known = store.catalogue(spark, home)
+    stale = [t for t in needed if known.get(t, {}).get("inputs") != inputs[t]]
+    if stale:
+        write_loaded_tables(spark, read_shop_tables(spark, folder, tables=stale), home, stale, inputs)
+    return home

@@ -1,23 +1,20 @@
 """The dashboard refresh: one call from raw tables to every dataset and export.
 
-Steps: run the load, writing the loaded tables; compute every report from the
-written tables (so the load's de-duplication and checks run once, not once per
-report); write each dataset as a table named after it; write the CSV exports
-from those tables; report each dataset's row count.  All outputs are
-overwritten in place, so a rerun after a stop finishes without duplicates.
+Steps: compute every report from the loaded tables; write each dataset as a table
+named after it; write the CSV exports from those tables; report each dataset's row
+count.  A rerun after a stop replaces outputs and leaves no duplicates.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens import store
 from shoplens.operators import channels, cohorts, customers, engagement, funnel, overview, products, revenue
 from shoplens.plans.export import EXPORTS, export_results
-from shoplens.plans.load import read_loaded_tables, write_loaded_tables
 
 
 def report_datasets(loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -54,26 +51,18 @@ def report_datasets(loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_refresh(spark: SparkSession, raw: dict[str, DataFrame], out_dir: str, parallel_jobs: int = 8) -> DataFrame:
-    """Load, compute and write every dataset and export under ``out_dir``; row count per dataset.
+def dashboard_refresh(spark: SparkSession, loaded: dict[str, DataFrame], out_dir: str, parallel_jobs: int = 8) -> DataFrame:
+    """Compute and write every dataset and export under ``out_dir`` from the loaded tables; row count per dataset.
 
-    The datasets are independent jobs over the written tables; up to
-    ``parallel_jobs`` of them are submitted at once so the scheduler can keep
-    every core busy instead of running one small job after another.
+    The datasets are independent jobs; up to ``parallel_jobs`` of them are submitted at
+    once so the scheduler can keep every core busy instead of running one small job after
+    another.  A dashboard sees the old datasets until all new ones are written.
     """
     out_dir = out_dir.rstrip("/")
-    write_loaded_tables(spark, raw, f"{out_dir}/loaded")
-    loaded = read_loaded_tables(spark, f"{out_dir}/loaded")
-    datasets = report_datasets(loaded)
-
-    def write(name: str) -> None:
-        # Results are small aggregates; one ordered file per dataset.
-        datasets[name].coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/datasets/{name}")
-
-    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        for done in [pool.submit(write, name) for name in datasets]:
-            done.result()
-    written = {name: spark.read.parquet(f"{out_dir}/datasets/{name}") for name in datasets}
+    # Results are small aggregates; one ordered file per dataset.
+    datasets = {name: df.coalesce(1) for name, df in report_datasets(loaded).items()}
+    store.write_tables(spark, f"{out_dir}/datasets", datasets, parallel_jobs)
+    written = store.read_tables(spark, f"{out_dir}/datasets")
     export_results(spark, {r: written[r] for r in EXPORTS}, f"{out_dir}/exports", parallel_jobs)
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("dataset_name"), "row_count")

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     # local disk instead of the executor heap and checkpoints incrementally.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Reports are long chains of column expressions; recording where each was made slows planning.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Wall-clock timestamps carry no zone; keep the session zone fixed anyway.
     "spark.sql.session.timeZone": "UTC",
 }

@@ -7,10 +7,10 @@ import os
 
 import pytest
 
-from shoplens import jobs
+from shoplens import jobs, store
 from shoplens.operators import approx, engagement, funnel, products
 from shoplens.plans import export, refresh
-from shoplens.plans.load import read_loaded_tables, write_loaded_tables
+from shoplens.plans.load import kept_load, read_loaded_tables, write_loaded_tables
 from shoplens.sources.tables import read_shop_tables
 
 
@@ -24,7 +24,7 @@ def test_exports_round_trip_and_rerun_replaces_files(spark, data_dir, out_dir):
     folder = f"{data_dir}/sf0.001"
     counts = dict(jobs.export_results(spark, folder, out_dir).collect())
     assert set(counts) == set(export.EXPORTS.values())
-    datasets = refresh.report_datasets(read_loaded_tables(spark, f"{out_dir}/loaded"))
+    datasets = refresh.report_datasets(read_loaded_tables(spark, kept_load(spark, folder)))
     for report, name in export.EXPORTS.items():
         with open(f"{out_dir}/result_{name}.csv", newline="") as fh:
             rows = list(csv.reader(fh))
@@ -50,8 +50,7 @@ def test_refresh_reports_every_dataset(spark, data_dir, out_dir):
     folder = f"{data_dir}/sf0.001"
     got = dict(jobs.dashboard_refresh(spark, folder, out_dir).collect())
     assert len(got) == 26
-    for name, n in got.items():
-        assert spark.read.parquet(f"{out_dir}/datasets/{name}").count() == n
+    assert {name: df.count() for name, df in store.read_tables(spark, f"{out_dir}/datasets").items()} == got
     assert got["funnel"] == jobs.funnel(spark, folder).count()
     assert len([f for f in os.listdir(f"{out_dir}/exports") if f.endswith(".csv")]) == 15
 

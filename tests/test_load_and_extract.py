@@ -11,7 +11,7 @@ from helpers import duck_views
 from shoplens import jobs
 from shoplens.oracle import over_loaded_tables
 from shoplens.plans import audit, conform, extract
-from shoplens.plans.load import REASON, ShopLoad, read_loaded_tables, write_loaded_tables
+from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables
 from shoplens.schemas import TABLE_ORDER
 from shoplens.sources import order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
@@ -41,7 +41,7 @@ def test_load_counts_match_duckdb_and_a_rerun_replaces_outputs(spark, data_dir,
 
 def test_quarantine_listing_agrees_with_counts(spark, data_dir, out_dir):
     folder = f"{data_dir}/odd"
-    listing = jobs.quarantined_rows(spark, folder, out_dir)
+    listing = jobs.quarantined_rows(spark, folder)
     per_table = dict(listing.groupBy("table_name").count().collect())
     counts = {r.table_name: r.rows_quarantined for r in jobs.shop_tables_load(spark, folder, out_dir).collect()}
     assert {t: per_table.get(t, 0) for t in TABLE_ORDER} == counts
@@ -200,9 +200,7 @@ def test_upsert_job_replaces_orders_in_place(spark, data_dir, out_dir):
     merged = jobs.order_extract_upsert(spark, folder, out_dir)
     assert merged.count() == merged.select("order_id").distinct().count()
     first = sorted(merged.collect())
-    again = extract.merge_into_table(
-        spark, f"{out_dir}/shop_orders", order_extract.order_extract_load(read_table(spark, folder, "order_extract_lines"))
-    )
+    again = extract.merge_into_load(spark, out_dir, order_extract.order_extract_load(read_table(spark, folder, "order_extract_lines")))
     assert sorted(again.collect()) == first
 
 
@@ -255,17 +253,3 @@ def test_a_line_of_many_quotes_is_parsed_or_set_aside(spark):
 def test_values_that_do_not_fit_are_listed(spark):
     feed = spark.createDataFrame([("S1", "12"), ("S2", "soon"), ("S3", None)], "session_id string, duration_sec string")
     assert [(r.session_id, r.misfits) for r in conform.misfit_rows(feed, "web_sessions").collect()] == [("S2", ["duration_sec"])]
-
-
-def test_reports_and_quarantine_agree_on_loaded_rows(spark, data_dir):
-    plan = ShopLoad(read_shop_tables(spark, f"{data_dir}/odd"))
-    for table in TABLE_ORDER:
-        want = plan.resolved(table).filter(f"{REASON} is null").select(*plan.columns(table))
-        got = plan.loaded(table)
-        assert got.count() == want.count() and got.exceptAll(want).isEmpty(), table
-
-
-def test_click_log_is_scanned_once_per_report(spark, data_dir):
-    plan = jobs.funnel(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-    scans = [line for line in plan.splitlines() if "FileScan" in line and "shop_events" in line]
-    assert len(scans) == 1
