@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, journeys, overview, products, revenue, sessions
 from shoplens.plans import audit, export, extract, refresh
-from shoplens.plans.load import kept_load, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
+from shoplens.plans.load import kept_load, kept_summary, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
 from shoplens.schemas import TABLE_ORDER
 from shoplens.session import new_run_dir
 from shoplens.sources import csv_lines, order_extract
@@ -220,16 +220,20 @@ def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
 # Estimates
 
 
+def _daily_visitors(spark, folder):
+    return kept_summary(spark, folder, "daily_visitors", "shop_events", approx.daily_visitors)
+
+
 def approx_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_funnel(_events(spark, folder))
 
 
 def approx_monthly_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_monthly_active_users(_events(spark, folder))
+    return approx.approx_monthly_active_users(_daily_visitors(spark, folder))
 
 
 def approx_dau_mau(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_dau_mau(_events(spark, folder))
+    return approx.approx_dau_mau(_daily_visitors(spark, folder))
 
 
 def approx_channel_visitors(spark: SparkSession, folder: str) -> DataFrame:

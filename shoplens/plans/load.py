@@ -24,6 +24,7 @@ or those of a parent, have changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from hashlib import sha256
 
@@ -257,3 +258,15 @@ def kept_load(spark: SparkSession, folder: str, tables=TABLE_ORDER) -> str:
     if stale:
         write_loaded_tables(spark, read_shop_tables(spark, folder, tables=stale), home, stale, inputs)
     return home
+
+
+def kept_summary(spark: SparkSession, folder: str, name: str, table: str, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``summary`` of a loaded table, computed once and kept beside the loaded tables until they change."""
+    home = kept_load(spark, folder, [table])
+    known = store.catalogue(spark, home)
+    if known.get(name, {}).get("of") != known[table]["path"]:
+        rows, path = summary(_loaded_rows(spark, known[table])), f"{store.new_version(home)}/{name}"
+        rows.write.parquet(path)
+        store.publish(spark, home, {name: store.entry(path, rows.schema, of=known[table]["path"])})
+        known = store.catalogue(spark, home)
+    return store.read_entry(spark, known[name])

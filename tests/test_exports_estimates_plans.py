@@ -77,11 +77,12 @@ def test_estimated_funnel_and_engagement_within_bounds(loaded):
         assert _close(est[s].users_estimate, exact[s].users, 0.05)
         assert _close(est[s].overall_cvr_pct_estimate, exact[s].overall_cvr_pct, 0.10)
     days = engagement.daily_active_users(ev).collect()
+    daily = approx.daily_visitors(ev)
     by_month: dict[str, list[int]] = {}
     for d in days:
         by_month.setdefault(d.month, []).append(d.dau)
-    mau = {r.month: r.mau_estimate for r in approx.approx_monthly_active_users(ev).collect()}
-    ratios = {r.month: r for r in approx.approx_dau_mau(ev).collect()}
+    mau = {r.month: r.mau_estimate for r in approx.approx_monthly_active_users(daily).collect()}
+    ratios = {r.month: r for r in approx.approx_dau_mau(daily).collect()}
     for m, dau in by_month.items():
         r = ratios[m]
         assert _close(r.avg_dau, sum(dau) / len(dau), 0.05)
