@@ -7,9 +7,12 @@ Conversations whose full sum is an inner prefix of another are dropped by an
 anti-join; of equal conversations the smallest id stays.  The rest are rendered turn
 by turn.
 
-Sums over ranges of turns come first, then those inside a range, and a rendered
-conversation of more than ``turns_per_part`` turn numbers continues in another row.
-So no task needs to hold a very long log.
+Sums over ranges of ``turns_per_part`` turn numbers come first, then those inside a
+range, and turns are rendered range by range before a conversation's ranges are joined.
+So no task sorts all turns of a very long log.
+
+Roles and texts cannot pass for the markers between turns: where they hold the opening
+of a marker, a backslash breaks it up.  Taking one backslash out again restores them.
 
 Repeated rows count once.  Turns with equal numbers are sorted by role and text.  A
 NULL turn comes first, NULL roles and texts are empty, and a NULL conversation id is
@@ -18,7 +21,9 @@ a conversation of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.texts import NO_ID, broadcast_if_small, id_or_none, settled
@@ -54,11 +59,23 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return parts.select("id", "part").join(longest.select("id", "copies"), "id")
 
 
-def chat_examples(log: DataFrame, opening: str = "<|{role}|>\n", closing: str = "\n<|end|>\n", turns_per_part: int = 1000) -> DataFrame:
-    """(conv_id, part, n_turns, copies, text): rendered conversations; ``copies`` counts equal logs."""
+def escaped(text: Column, marker: str) -> Column:
+    """``text`` with a backslash after the first character of each ``marker``, and one more where some are already."""
+    first, rest = (re.escape(part) for part in (marker[:1], marker[1:]))
+    return F.regexp_replace(text, rf"{first}(?=\\*+{rest})", r"$0\\") if marker else text
+
+
+def chat_examples(log: DataFrame, opening: str = "<|{role}|>\n", closing: str = "\n<|end|>\n", marker: str = "<|", turns_per_part: int = 1000) -> DataFrame:
+    """(conv_id, n_turns, copies, text): one rendered conversation per row; ``copies`` counts equal logs.
+
+    ``marker`` is how the template's markers open.
+    """
     turns = _turns(log, turns_per_part)
     kept = broadcast_if_small(settled(maximal_conversations(turns)), F.lit(32))
     before, after = opening.split("{role}")
-    text = lambda t: F.concat(F.lit(before), t["role"], F.lit(after), t["text"], F.lit(closing))
-    grouped = turns.join(kept, ["id", "part"]).groupBy("id", "part", "copies").agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("t"))
-    return grouped.select(id_or_none().alias("conv_id"), "part", F.size("t").alias("n_turns"), "copies", F.array_join(F.transform("t", text), "").alias("text"))
+    text = F.concat(F.lit(before), escaped(F.col("role"), marker), F.lit(after), escaped(F.col("text"), marker), F.lit(closing))
+    rendered = turns.distinct().join(kept, ["id", "part"]).select("id", "copies", "part", "turn", "role", F.col("text").alias("said"), text.alias("text"))
+    joined = lambda rows: F.array_join(F.transform(F.sort_array(rows), lambda r: r["text"]), "")
+    parts = rendered.groupBy("id", "copies", "part").agg(F.count("*").alias("n"), joined(F.collect_list(F.struct("turn", "role", "said", "text"))).alias("text"))
+    whole = parts.groupBy("id", "copies").agg(F.sum("n").cast("int").alias("n_turns"), joined(F.collect_list(F.struct("part", "text"))).alias("text"))
+    return whole.select(id_or_none().alias("conv_id"), "n_turns", "copies", "text")

@@ -107,4 +107,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, id_co
     """``docs`` without those that hold a phrase of an item."""
     keyed = _keyed(docs, id_col, text_col)
     found = settled(occurrences(keyed, settled(phrases(items, window, "item_id", "text"))).select(F.col("doc").alias("hit_doc")).distinct())
-    return docs.join(broadcast_if_small(found, F.lit(16)), F.xxhash64(docs[id_col], docs[text_col]) == F.col("hit_doc"), "left_anti")
+    found = broadcast_if_small(found, F.lit(16))
+    return docs.join(found, F.xxhash64(docs[id_col], docs[text_col]) == found["hit_doc"], "left_anti")

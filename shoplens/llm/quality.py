@@ -129,4 +129,5 @@ def drop_low_quality(docs: DataFrame, model: Neighbours) -> DataFrame:
     """``docs`` without those that score below 0.5."""
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), "text")
     low = settled(score(keyed, model).where("score < 0.5").select(F.col("doc_id").alias("low_doc")).distinct())
-    return docs.join(broadcast_if_small(low, F.lit(16)), F.xxhash64(docs["doc_id"], docs["text"]) == F.col("low_doc"), "left_anti")
+    low = broadcast_if_small(low, F.lit(16))
+    return docs.join(low, F.xxhash64(docs["doc_id"], docs["text"]) == low["low_doc"], "left_anti")

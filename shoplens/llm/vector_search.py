@@ -30,6 +30,8 @@ from shoplens.llm.texts import settled
 LEAF = 64
 SPREAD = 16
 SCALE = 1024
+#: Below every score, and with an opposite.
+NONE = -np.iinfo(np.int64).max
 
 
 @dataclass
@@ -70,17 +72,18 @@ def leaves(node: Node):
 def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row of the query, id and score of its ``k`` best vectors, without the query's own id.
 
-    Whole numbers are held as doubles, which is exact as long as a product of two
-    vectors stays below 2^53.
+    Products are taken in doubles while all of them stay below 2^53, where those are
+    exact, and in 64-bit whole numbers beyond.
     """
     order = np.argsort(data_ids, kind="stable")
     data, data_ids = data[order], data_ids[order]
-    tree, found = cover_tree(data), []
-    for group in leaves(cover_tree(queries)):
-        q = queries[group.rows]
+    exact = np.int64 if np.linalg.norm(data, axis=1).max() * np.linalg.norm(queries, axis=1).max() >= 2**52 else float
+    tree, found = cover_tree(data.astype(float)), []
+    for group in leaves(cover_tree(queries.astype(float))):
+        q = queries[group.rows].astype(exact)
         size = float(np.linalg.norm(group.centre))
         bound = lambda n: float(group.centre @ n.centre) + group.radius * float(np.linalg.norm(n.centre)) + n.radius * (size + group.radius)
-        scores, ids = np.full((len(q), k), -np.inf), np.full((len(q), k), np.iinfo(np.int64).max)
+        scores, ids = np.full((len(q), k), NONE), np.full((len(q), k), np.iinfo(np.int64).max)
         heap, count = [(-bound(tree), 0, tree)], 0
         while heap:
             top, _, node = heapq.heappop(heap)
@@ -93,14 +96,14 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
             if not node.children:
                 # Equal vectors form one leaf of any size; only the smallest ids of it can count.
                 rows = np.sort(node.rows)[: k + 1] if node.radius == 0 else node.rows
-                own = q @ data[rows].T
-                own[query_ids[group.rows][:, None] == data_ids[rows][None, :]] = -np.inf
+                own = (q @ data[rows].astype(exact).T).astype(np.int64)
+                own[query_ids[group.rows][:, None] == data_ids[rows][None, :]] = NONE
                 scores = np.hstack((scores, own))
                 ids = np.hstack((ids, np.broadcast_to(data_ids[rows], own.shape)))
                 best = np.lexsort((ids, -scores), axis=1)[:, :k]
                 scores, ids = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
-        i, j = np.nonzero(scores > -np.inf)
-        found.append((group.rows[i], ids[i, j], scores[i, j].astype(np.int64)))
+        i, j = np.nonzero(scores > NONE)
+        found.append((group.rows[i], ids[i, j], scores[i, j]))
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -109,7 +112,7 @@ def _cell(k: int):
         none = np.zeros(0, np.int64)
         out = (none, none, none)
         if len(queries) and len(data):
-            matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy().reshape(len(t), -1).astype(float)
+            matrix = lambda t: t["v"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
             ids = np.asarray(queries["id"])
             row, best, score = search(matrix(queries), ids, matrix(data), np.asarray(data["id"]), k)
             out = (ids[row], best, score)

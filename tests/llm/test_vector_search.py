@@ -35,3 +35,10 @@ def test_repeated_rows_take_one_place(spark):
     rows = [(0, [1.0, 0.0])] + [(1, [0.875, 0.0])] * 12 + [(i, [0.75 - i / 64, 0.0]) for i in range(2, 20)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert [(r["rank"], r.vec_id) for r in nearest(table, "id = 0").orderBy("rank").collect()] == [(i, i) for i in range(1, 11)]
+
+
+def test_scores_beyond_the_exact_range_of_doubles(spark):
+    big = float(1 << 17)  # products of about 2^55
+    rows = [(100, [big, 1 / 1024])] + [(i, [big, i / 1024]) for i in range(1, 13)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id = 100").orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, (1 << 54) + i) for i in range(12, 2, -1)]
