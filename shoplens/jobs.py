@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens import store
 from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, journeys, overview, products, revenue, sessions
 from shoplens.plans import audit, export, extract, refresh
 from shoplens.plans.load import kept_load, kept_summary, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
@@ -263,8 +264,7 @@ def clean_labels(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """Write the five tables with cleaned label columns; rows changed per column."""
     out_dir = (out_dir or new_run_dir(spark, "clean-labels")).rstrip("/")
     raw = read_shop_tables(spark, folder)
-    for table, df in audit.cleaned_tables(raw).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{table}")
+    store.write_tables(spark, out_dir, audit.cleaned_tables(raw))
     return audit.clean_labels_report(raw)
 
 
@@ -273,14 +273,16 @@ def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Parse delivered CSV lines into typed tables and load those; return the parsed rows.
+    """Parse delivered CSV lines and load them into the tables of ``out_dir``; return the parsed rows.
 
-    ``out_dir`` gets the six tables as delivered, ready for every job, the lines set aside,
-    and the loaded tables with their own quarantine under ``loaded``.
+    The tables as delivered are written as well, each with its own columns, and the lines
+    set aside become the table ``rejected_lines`` of ``out_dir``.
     """
     out_dir = (out_dir or new_run_dir(spark, "csv")).rstrip("/")
-    rows = csv_lines.write_csv_tables(read_table(spark, folder, "shop_csv_lines"), out_dir)
-    write_loaded_tables(spark, read_shop_tables(spark, out_dir), f"{out_dir}/loaded")
+    delivered = store.new_version(out_dir)
+    rows, rejected = csv_lines.write_csv_tables(read_table(spark, folder, "shop_csv_lines"), delivered)
+    write_loaded_tables(spark, read_shop_tables(spark, delivered), out_dir)
+    store.publish(spark, out_dir, {"rejected_lines": rejected})
     return rows
 
 
@@ -288,9 +290,8 @@ def order_extract_load(spark: SparkSession, folder: str, out_dir: str | None = N
     """Parse the raw extract lines; write parsed rows and quarantined lines; return the parsed rows."""
     out_dir = (out_dir or new_run_dir(spark, "order-extract")).rstrip("/")
     lines = read_table(spark, folder, "order_extract_lines")
-    order_extract.order_extract_load(lines).write.mode("overwrite").parquet(f"{out_dir}/parsed")
-    order_extract.order_extract_quarantine(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/parsed")
+    store.write_tables(spark, out_dir, {"parsed": order_extract.order_extract_load(lines), "quarantine": order_extract.order_extract_quarantine(lines)})
+    return store.read_tables(spark, out_dir)["parsed"]
 
 
 def order_extract_upsert(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens import store
 from shoplens.schemas import TABLES
 from shoplens.session import new_run_dir
 
@@ -102,19 +103,20 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_csv_tables(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Parse ``lines`` into ``out_dir`` and return the loaded ones, in the columns of all tables.
+def write_csv_tables(lines: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
+    """Parse ``lines`` into the new folder ``out_dir``; return the loaded ones, in the columns
+    of all tables, and the catalogue entry of the lines set aside.
 
     Every line is parsed once, into ``lines``.  From there each table gets its own rows and
-    columns, as ``<table>.parquet``, and ``quarantine`` the lines set aside.
+    columns, as ``<table>.parquet``.
     """
     rows = parse_csv_lines(lines)
-    rows.write.mode("overwrite").partitionBy("loads", "table_name").parquet(f"{out_dir}/lines")
+    rows.write.partitionBy("loads", "table_name").parquet(f"{out_dir}/lines")
     parsed = lines.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/lines")
-    for table, spec in TABLES.items():
-        parsed.where(F.col("loads") & (F.col("table_name") == table)).select(*spec.column_names).write.mode("overwrite").parquet(f"{out_dir}/{table}.parquet")
-    parsed.where("not loads").select("source_file", "line_no", "line_text").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return parsed.where("loads").select("source_file", "line_no", "table_name", *COLUMNS)
+    own = {t: parsed.where(F.col("loads") & (F.col("table_name") == t)).select(*spec.column_names) for t, spec in TABLES.items()}
+    rejected = parsed.where("not loads").select("source_file", "line_no", "line_text")
+    store.in_parallel([lambda df=df, t=t: df.write.parquet(f"{out_dir}/{t}.parquet") for t, df in own.items()] + [lambda: rejected.write.parquet(f"{out_dir}/rejected")])
+    return parsed.where("loads").select("source_file", "line_no", "table_name", *COLUMNS), store.entry(f"{out_dir}/rejected", rejected.schema)
 
 
 def csv_file_lines(spark: SparkSession, files: dict[str, str]) -> DataFrame:

@@ -49,11 +49,12 @@ def in_parallel(tasks: Iterable[Callable[[], object]], jobs: int = 8) -> list:
         return [done.result() for done in [pool.submit(task) for task in tasks]]
 
 
-def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame], jobs: int = 8) -> None:
-    """Write ``tables`` into ``folder``; all of them appear at once."""
+def write_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame], jobs: int = 8) -> str:
+    """Write ``tables`` into ``folder``, where all of them appear at once; the folder of their rows."""
     version = new_version(folder)
     in_parallel([lambda name=name, df=df: df.write.parquet(f"{version}/{name}") for name, df in tables.items()], jobs)
     publish(spark, folder, {name: entry(f"{version}/{name}", df.schema) for name, df in tables.items()})
+    return version
 
 
 def read_entry(spark: SparkSession, found: dict) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Every running report keeps a small keyed aggregate (one row per stage, type,
 device, day, week or channel) as streaming state and writes the whole
-aggregate after each micro-batch (complete mode) over its output table.  A
-rewrite is idempotent, so a batch re-run after a stop leaves the same table;
+aggregate after each micro-batch (complete mode) in place of its output table.
+Readers always find the last complete one.  A rewrite is idempotent, so a batch
+re-run after a stop leaves the same table;
 the checkpoint records which files were taken, so a restart resumes without
 losing or counting rows twice.  Event rows themselves are appended to a
 Parquet table through the file sink, whose log makes appends exactly-once.
@@ -15,7 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.paths import exists
+from shoplens import store
+from shoplens.paths import remove_own_folder
+
+REPORT = "report"
+#: Earlier outputs of a running stream that stay for readers who still use them.
+KEPT_VERSIONS = 3
 
 
 @dataclass(frozen=True)
@@ -40,22 +46,24 @@ def run_complete(spark: SparkSession, state: DataFrame, paths: StreamPaths, trig
     then stop.  Pass ``{"processingTime": "1 minute"}`` to keep it running; the
     call then returns once the query is stopped.
     """
-    output = paths.output
+    earlier: list[str] = []
 
-    def overwrite(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        earlier.append(store.write_tables(spark, paths.output, {REPORT: batch}))
+        if len(earlier) > KEPT_VERSIONS:
+            remove_own_folder(spark, earlier.pop(0))
 
     query = (
         state.writeStream.outputMode("complete")
-        .foreachBatch(overwrite)
+        .foreachBatch(replace)
         .option("checkpointLocation", paths.checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     query.awaitTermination()
-    if not exists(spark, output):
-        spark.createDataFrame([], state.schema).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
+    if not store.catalogue(spark, paths.output):
+        store.write_tables(spark, paths.output, {REPORT: spark.createDataFrame([], state.schema)})
+    return store.read_tables(spark, paths.output)[REPORT]
 
 
 def run_append(spark: SparkSession, rows: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> DataFrame:

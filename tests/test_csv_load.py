@@ -12,7 +12,8 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from helpers import as_bag
-from shoplens import jobs
+from shoplens import jobs, store
+from shoplens.plans.load import written_counts
 from shoplens.schemas import TABLE_ORDER, TABLES
 from shoplens.sources import csv_lines
 from shoplens.sources.tables import read_shop_tables
@@ -108,12 +109,13 @@ def by_hand():
 
 def test_lines_load_or_are_set_aside_as_by_hand(spark, out_dir):
     lines = spark.createDataFrame(line_rows(), LINES).repartition(4)
-    rows = csv_lines.write_csv_tables(lines, out_dir)
+    out_dir += "/tables"
+    rows, rejected = csv_lines.write_csv_tables(lines, out_dir)
     loaded, aside = by_hand()
     assert len(loaded) == 5
     got = {(r.source_file, r.line_no): r.asDict() for r in rows.collect()}
     assert got == {(f, n): {**dict.fromkeys(rows.columns), "source_file": f, "line_no": n, "table_name": t, **v} for f, n, t, v in loaded}
-    assert as_bag(spark.read.parquet(f"{out_dir}/quarantine").collect()) == as_bag(aside)
+    assert as_bag(store.read_entry(spark, rejected).collect()) == as_bag(aside)
     tables = read_shop_tables(spark, out_dir)
     assert {t: df.schema for t, df in tables.items()} == {t: TABLES[t].schema for t in TABLE_ORDER}
     assert {t: df.count() for t, df in tables.items() if df.count()} == {"shop_orders": 3, "web_sessions": 2}
@@ -141,9 +143,8 @@ def test_tables_delivered_as_csv_load_like_the_tables_themselves(spark, data_dir
     lines = csv_lines.csv_file_lines(spark, {t: f"{out_dir}/{t}-*.csv" for t in raw})
     lines.write.parquet(f"{out_dir}/shop_csv_lines.parquet")
     assert jobs.load_csv(spark, out_dir, f"{out_dir}/out").count() == sum(df.count() for df in raw.values())
-    assert spark.read.parquet(f"{out_dir}/out/quarantine").isEmpty()
-    got, want = jobs.shop_tables_load(spark, f"{out_dir}/out"), jobs.shop_tables_load(spark, folder)
-    assert as_bag(got.collect()) == as_bag(want.collect())
+    assert store.read_tables(spark, f"{out_dir}/out")["rejected_lines"].isEmpty()
+    assert as_bag(written_counts(spark, f"{out_dir}/out").collect()) == as_bag(jobs.shop_tables_load(spark, folder).collect())
 
 
 def test_lines_of_a_file_in_many_blocks_are_numbered_in_order(spark, out_dir):

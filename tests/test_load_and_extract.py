@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from builders import day, table, ts
 from helpers import duck_views
-from shoplens import jobs
+from shoplens import jobs, store
 from shoplens.oracle import over_loaded_tables
 from shoplens.plans import audit, conform, extract
 from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables
@@ -74,7 +74,7 @@ def test_clean_labels_is_narrow_and_idempotent(spark, data_dir, out_dir):
     raw = read_shop_tables(spark, folder)
     report = {(r.table_name, r.column_name): r.rows_changed for r in jobs.clean_labels(spark, folder, out_dir).collect()}
     assert len(report) == 7 and all(v >= 0 for v in report.values())
-    cleaned = {t: spark.read.parquet(f"{out_dir}/{t}") for t, _ in audit.cleaned_columns()}
+    cleaned = store.read_tables(spark, out_dir)
     again = {(r.table_name, r.column_name): r.rows_changed for r in audit.clean_labels_report(cleaned, list(cleaned)).collect()}
     assert set(again.values()) == {0}
     for t, df in cleaned.items():
