@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import store
 from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, journeys, overview, products, revenue, sessions
-from shoplens.plans import audit, export, extract, refresh
+from shoplens.plans import audit, delivery, export, extract, refresh
 from shoplens.plans.load import kept_load, kept_summary, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
 from shoplens.schemas import TABLE_ORDER
 from shoplens.session import new_run_dir
@@ -286,6 +286,18 @@ def load_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
     return rows
 
 
+def delivery_merge(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the delivered CSV lines into the loaded tables; rows added, changed and set aside per table.
+
+    ``out_dir`` starts with the tables loaded from ``folder`` and ends with the merged ones.
+    """
+    out_dir = (out_dir or new_run_dir(spark, "delivery")).rstrip("/")
+    loaded = store.catalogue(spark, kept_load(spark, folder))
+    store.publish(spark, out_dir, {t: loaded[t] for t in TABLE_ORDER})
+    rows, _ = csv_lines.write_csv_tables(read_table(spark, folder, "shop_csv_lines"), store.new_version(out_dir))
+    return delivery.merge_delivery(spark, out_dir, rows)
+
+
 def order_extract_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Parse the raw extract lines; write parsed rows and quarantined lines; return the parsed rows."""
     out_dir = (out_dir or new_run_dir(spark, "order-extract")).rstrip("/")

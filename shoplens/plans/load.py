@@ -24,7 +24,7 @@ or those of a parent, have changed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import sha256
 
@@ -44,6 +44,8 @@ REASON = "_reason"
 #: The rows of a written table are laid out by what became of them: loaded, or a reason.
 OUTCOME = "_outcome"
 LOADED = "loaded"
+#: What a later merge did to a loaded row.
+CHANGE = "_change"
 
 
 def _any(conds) -> F.Column:
@@ -168,6 +170,15 @@ def quarantine_listing(table: str, quarantined: DataFrame) -> DataFrame:
     )
 
 
+def waves(tables) -> Iterator[list[str]]:
+    """``tables`` in groups that do not wait for each other, parents first."""
+    waiting = list(tables)
+    while waiting:
+        ready = [t for t in waiting if not TABLES[t].parent or TABLES[t].parent[1] not in waiting]
+        yield ready
+        waiting = [t for t in waiting if t not in ready]
+
+
 def _write_table(spark: SparkSession, plan: ShopLoad, table: str, version: str, notes: dict) -> dict:
     """Write one table's rows once, laid out by outcome, and return its catalogue entry."""
     found = {}
@@ -190,24 +201,22 @@ def write_loaded_tables(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     """
     out_dir = out_dir.rstrip("/")
     version, entries = store.new_version(out_dir), {}
-    waiting = list(tables)
-    while waiting:
-        ready = [t for t in waiting if not TABLES[t].parent or TABLES[t].parent[1] not in waiting]
+    for ready in waves(tables):
         known = {**store.catalogue(spark, out_dir), **entries}
-        parents = {t: _loaded_rows(spark, known[t]) for t in {TABLES[t].parent[1] for t in ready if TABLES[t].parent}}
+        parents = {t: loaded_rows(spark, known[t]) for t in {TABLES[t].parent[1] for t in ready if TABLES[t].parent}}
         plan = ShopLoad(raw, loaded_parents=parents)
         notes = [{"inputs": (inputs or {}).get(t)} for t in ready]
         written = store.in_parallel([lambda t=t, n=n: _write_table(spark, plan, t, version, n) for t, n in zip(ready, notes)])
         entries |= dict(zip(ready, written))
-        waiting = [t for t in waiting if t not in ready]
     store.publish(spark, out_dir, entries)
 
 
-def _loaded_rows(spark: SparkSession, entry: dict) -> DataFrame:
+def loaded_rows(spark: SparkSession, entry: dict) -> DataFrame:
+    """The loaded rows of a written table, without what the load noted about them."""
     rows = store.read_entry(spark, entry)
     if OUTCOME not in rows.columns:  # replaced since by a plain table
         return rows
-    return rows.where(F.col(OUTCOME) == LOADED).drop(COPIES, OUTCOME)
+    return rows.where(F.col(OUTCOME) == LOADED).drop(COPIES, CHANGE, OUTCOME)
 
 
 def _written_rows(spark: SparkSession, out_dir: str, tables) -> dict[str, DataFrame]:
@@ -228,12 +237,12 @@ def written_quarantine(spark: SparkSession, out_dir: str, tables=TABLE_ORDER) ->
 
 def quarantined_tables(spark: SparkSession, out_dir: str, tables=TABLE_ORDER) -> dict[str, DataFrame]:
     rows = _written_rows(spark, out_dir, tables)
-    return {t: df.where(F.col(REASON).isNotNull()).drop(COPIES).withColumnRenamed(REASON, "reason") for t, df in rows.items()}
+    return {t: df.where(F.col(REASON).isNotNull()).drop(COPIES, CHANGE).withColumnRenamed(REASON, "reason") for t, df in rows.items()}
 
 
 def read_loaded_tables(spark: SparkSession, out_dir: str, tables=TABLE_ORDER) -> dict[str, DataFrame]:
     known = store.catalogue(spark, out_dir.rstrip("/"))
-    return {t: _loaded_rows(spark, known[t]) for t in tables}
+    return {t: loaded_rows(spark, known[t]) for t in tables}
 
 
 def with_parents(tables) -> list[str]:
@@ -265,7 +274,7 @@ def kept_summary(spark: SparkSession, folder: str, name: str, table: str, summar
     home = kept_load(spark, folder, [table])
     known = store.catalogue(spark, home)
     if known.get(name, {}).get("of") != known[table]["path"]:
-        rows, path = summary(_loaded_rows(spark, known[table])), f"{store.new_version(home)}/{name}"
+        rows, path = summary(loaded_rows(spark, known[table])), f"{store.new_version(home)}/{name}"
         rows.write.parquet(path)
         store.publish(spark, home, {name: store.entry(path, rows.schema, of=known[table]["path"])})
         known = store.catalogue(spark, home)
