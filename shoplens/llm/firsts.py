@@ -11,27 +11,47 @@ range, and Spark shuffles the arrays:
    strings another block has in a smaller document.
 3. ``per_document`` gathers the answers of a block and gives them to its rows.
 
+The number of hash ranges grows with the corpus, and cutting each block into all
+of them would cost the square of it.  Past ``MOST_RANGES`` a block is cut into
+about the square root of that number.  The packets of many blocks for one such
+range are then joined to a bundle, which is compared with other bundles as a
+block is with other blocks, over finer ranges.  A bundle sends each string once,
+so a string that every block has does not fill a task.
+
 The input must give the same rows in the same order when a lost task reads it
 again, as a stored table does.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shoplens.llm.texts import pack, unpack
+from shoplens.llm.texts import narrow, pack, packed, unpack
 
 PACKETS = "bucket int, block string, keys binary, at binary, ids binary, base long, note binary"
 ANSWERS = "block string, earlier binary, shared binary, note binary"
 
 
-def bucket_count(total_bytes: int, per_bucket: int = 8 << 20) -> int:
-    return max(16, -(-total_bytes // per_bucket))
+#: Hash ranges that a block is cut into at most.
+MOST_RANGES = 4096
+
+
+def range_counts(total_bytes: int, per_range: int = 8 << 20, most: int = MOST_RANGES) -> tuple[int, int]:
+    """Ranges that blocks are cut into, and finer ranges within each of them (1: none are needed)."""
+    count = max(16, -(-total_bytes // per_range))
+    if count <= most:
+        return count, 1
+    coarse = math.isqrt(count - 1) + 1
+    return coarse, -(-count // coarse)
 
 
 def first_in_block(keys: np.ndarray, ids: np.ndarray, rows: np.ndarray, within: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -53,54 +73,99 @@ def first_in_block(keys: np.ndarray, ids: np.ndarray, rows: np.ndarray, within:
     return order, repeat
 
 
-def packets(block: str, buckets: int, keys: np.ndarray, at: np.ndarray, ids: np.ndarray, note: bytes) -> pa.RecordBatch:
-    """Sorted ``keys`` with their places and ids, cut by hash range, and a row that carries ``note`` to the answers."""
-    edges = [-(-(i << 64) // buckets) for i in range(1, buckets)]
+def packets(block: str, buckets: int, keys: np.ndarray, at: np.ndarray, ids: np.ndarray, note: bytes, within: range | None = None) -> pa.RecordBatch:
+    """Sorted ``keys`` with their places and ids, cut by hash range, and a row that carries ``note`` to the answers.
+
+    ``within`` names the ranges that the keys lie in, if not all."""
+    within = within or range(buckets)
+    edges = [-(-(i << 64) // buckets) for i in within[1:]]
     cuts = np.concatenate(([0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]))
     base = int(ids.min()) if len(ids) else 0
-    offset = ids.view(np.uint64) - np.int64(base).astype(np.uint64)
-    rows = [(sum(map(ord, block)) % buckets, block, None, None, None, 0, note)]
-    for b, (i, j) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+    steps, places, offsets = narrow(np.diff(keys)), narrow(at), narrow(ids.view(np.uint64) - np.int64(base).astype(np.uint64))
+    rows = [(zlib.crc32(block.encode()) % buckets, block, None, None, None, 0, note)]
+    for b, i, j in zip(within, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
         if i < j:
-            steps = np.diff(keys[i:j], prepend=np.uint64(0))
-            rows.append((b, block, steps[:1].tobytes() + pack(steps[1:]), pack(at[i:j]), pack(offset[i:j]), base, None))
+            rows.append((b, block, keys[i].tobytes() + packed(steps[i : j - 1]), packed(places[i:j]), packed(offsets[i:j]), base, None))
     kinds = [pa.int32(), pa.string(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names=[c.split()[0] for c in PACKETS.split(", ")])
 
 
-def _answer(group: pd.DataFrame) -> pd.DataFrame:
-    noted = group["note"].notna().to_numpy()
-    out = [(b, None, None, n) for b, n in zip(group["block"][noted], group["note"][noted], strict=True)]
-    sent = group[~noted]
-    if len(sent):
-        keys = np.concatenate([np.cumsum(np.concatenate((np.frombuffer(k, np.uint64, 1), unpack(k[8:])))) for k in sent["keys"]])
-        at = [unpack(x) for x in sent["at"]]
-        ids = np.concatenate([(unpack(x) + np.int64(b).astype(np.uint64)).view(np.int64) for x, b in zip(sent["ids"], sent["base"], strict=True)])
-        part = np.repeat(np.arange(len(at)), [len(x) for x in at])
-        order = np.argsort(keys, kind="stable")
-        k = keys[order]
-        new = np.concatenate(([True], k[1:] != k[:-1]))
-        first = np.flatnonzero(new)
-        size = np.diff(np.append(first, len(k)))
+class _Received:
+    """The entries of several packets: which strings (``keys``) they tell of, from which packet and document."""
+
+    def __init__(self, sent: pd.DataFrame):
+        self.blocks = list(sent["block"])
+        self.at = [unpack(x) for x in sent["at"]]
+        none = np.zeros(0, np.uint64)
+        self.keys = np.concatenate([none, *(np.cumsum(np.concatenate((np.frombuffer(k, np.uint64, 1), unpack(k[8:])))) for k in sent["keys"])])
+        ids = [unpack(x) + np.int64(b).astype(np.uint64) for x, b in zip(sent["ids"], sent["base"], strict=True)]
+        self.ids = np.concatenate([none, *ids]).view(np.int64)
+        self.order = np.argsort(self.keys, kind="stable")
+        k = self.keys[self.order]
+        self.new = np.concatenate(([True], k[1:] != k[:-1]))[: len(k)]
+
+    def compared(self) -> tuple[np.ndarray, np.ndarray]:
+        """Entries whose string a smaller document has, and those whose string another packet has."""
+        earlier, shared = np.zeros(len(self.keys), bool), np.zeros(len(self.keys), bool)
+        size = np.diff(np.append(np.flatnonzero(self.new), len(self.keys)))
         several = np.flatnonzero(np.repeat(size > 1, size))  # all others are the only one of their key
-        order, run = order[several], np.repeat(np.arange(len(size)), size)[several]
-        earlier, shared = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-        if len(order):
+        if len(several):
+            order, run = self.order[several], np.repeat(np.arange(len(size)), size)[several]
+            part = np.repeat(np.arange(len(self.at)), [len(x) for x in self.at])[order]
             begin = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1])))
             each = np.diff(np.append(begin, len(order)))
-            earlier[order] = ids[order] > np.repeat(np.minimum.reduceat(ids[order], begin), each)
-            shared[order] = np.repeat(np.maximum.reduceat(part[order], begin) > np.minimum.reduceat(part[order], begin), each)
-        stops = np.cumsum([len(x) for x in at])
-        for block, places, stop in zip(sent["block"], at, stops, strict=True):
-            here = slice(stop - len(places), stop)
-            if shared[here].any() or earlier[here].any():
-                out.append((block, pack(places[earlier[here]]), pack(places[shared[here]]), None))
+            earlier[order] = self.ids[order] > np.repeat(np.minimum.reduceat(self.ids[order], begin), each)
+            shared[order] = np.repeat(np.maximum.reduceat(part, begin) > np.minimum.reduceat(part, begin), each)
+        return earlier, shared
+
+
+def _by_block(blocks: list[str], at: list[np.ndarray], earlier: np.ndarray, shared: np.ndarray) -> Iterator[tuple]:
+    stop = 0
+    for block, places in zip(blocks, at, strict=True):
+        here = slice(stop, stop := stop + len(places))
+        if shared[here].any() or earlier[here].any():
+            yield block, pack(places[earlier[here]]), pack(places[shared[here]]), None
+
+
+def _answer(group: pd.DataFrame) -> pd.DataFrame:
+    noted = group["note"].notna()
+    received = _Received(group[~noted])
+    out = [(b, None, None, n) for b, n in zip(group["block"][noted], group["note"][noted], strict=True)]
+    out += _by_block(received.blocks, received.at, *received.compared())
     return pd.DataFrame(out, columns=["block", "earlier", "shared", "note"])
 
 
-def resolve(sent: DataFrame) -> DataFrame:
+def _bundle(coarse: int, finer: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Join packets of one range; the note keeps what is needed to answer their blocks."""
+
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        bucket, bundle = map(int, key)
+        noted = group["note"].notna()
+        received = _Received(group[~noted])
+        first = np.flatnonzero(received.new)
+        string = np.zeros(len(received.keys), np.int32)
+        string[received.order] = np.cumsum(received.new) - 1
+        least = np.minimum.reduceat(received.ids[received.order], first) if len(first) else received.ids
+        notes = list(zip(group["block"][noted], group["note"][noted], strict=True))
+        note = pickle.dumps((received.blocks, received.at, string, *received.compared(), notes))
+        within = range(bucket * finer, (bucket + 1) * finer)
+        return packets(f"{bucket}-{bundle}", coarse * finer, received.keys[received.order][first], np.arange(len(first)), least, note, within).to_pandas()
+
+    return run
+
+
+def _unbundle(note: bytes, earlier: np.ndarray, shared: np.ndarray) -> Iterator[tuple]:
+    blocks, at, string, is_earlier, is_shared, notes = pickle.loads(note)
+    yield from ((block, None, None, own) for block, own in notes)
+    yield from _by_block(blocks, at, is_earlier | np.isin(string, earlier), is_shared | np.isin(string, shared))
+
+
+def resolve(sent: DataFrame, coarse: int, finer: int) -> DataFrame:
     """For each block: places whose string a smaller document of another block has, and places whose string another block has at all."""
-    return sent.groupBy("bucket").applyInPandas(_answer, ANSWERS)
+    if finer == 1:
+        return sent.groupBy("bucket").applyInPandas(_answer, ANSWERS)
+    bundles = sent.groupBy("bucket", F.pmod(F.xxhash64("block"), F.lit(finer)).alias("bundle")).applyInPandas(_bundle(coarse, finer), PACKETS)
+    return per_document(bundles.groupBy("bucket").applyInPandas(_answer, ANSWERS), _unbundle, ANSWERS)
 
 
 def per_document(answers: DataFrame, finish: Callable[[bytes, np.ndarray, np.ndarray], Iterator[tuple]], schema: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.firsts import PACKETS, bucket_count, first_in_block, packets, per_document, resolve
+from shoplens.llm.firsts import PACKETS, first_in_block, packets, per_document, range_counts, resolve
 from shoplens.llm.texts import RollingHash, broadcast_if_small, id_or_none, keyed_texts, merged_runs, row_spans, settled, text_blocks, text_bytes, word_bounds
 
 SPANS = "id long, digest long, spans binary"
@@ -63,9 +63,9 @@ def _spans(window: int):
 
 def repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """The removal intervals of ``keyed_texts`` rows that have any: pairs of 64-bit word numbers, end exclusive."""
-    buckets = bucket_count(text_bytes(texts))
-    sent = texts.mapInArrow(_index(window, buckets), PACKETS)
-    found = per_document(resolve(sent), _spans(window), SPANS)
+    counts = range_counts(text_bytes(texts))
+    sent = texts.mapInArrow(_index(window, counts[0]), PACKETS)
+    found = per_document(resolve(sent, *counts), _spans(window), SPANS)
     return found.groupBy("id", "digest").agg(F.first("spans").alias("spans"))
 
 

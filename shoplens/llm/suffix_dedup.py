@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.firsts import PACKETS, bucket_count, first_in_block, packets, per_document, resolve
+from shoplens.llm.firsts import PACKETS, first_in_block, packets, per_document, range_counts, resolve
 from shoplens.llm.texts import Block, RollingHash, broadcast_if_small, id_or_none, keyed_texts, merged_runs, mixed, ranges, row_spans, settled, text_blocks, text_bytes
 
 MARKS = "id long, digest long, repeated binary, open binary"
@@ -162,12 +162,12 @@ def _spans(length: int):
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """The removal intervals, in bytes, of ``keyed_texts`` rows that have any."""
-    buckets = bucket_count(text_bytes(texts))
-    sampled = per_document(resolve(texts.mapInArrow(_rank_samples(length, buckets), PACKETS)), _mark, MARKS)
+    counts = range_counts(text_bytes(texts))
+    sampled = per_document(resolve(texts.mapInArrow(_rank_samples(length, counts[0]), PACKETS), *counts), _mark, MARKS)
     marks = settled(sampled.groupBy("id", "digest").agg(F.first("repeated").alias("repeated"), F.first("open").alias("open")))
     marks = broadcast_if_small(marks, F.octet_length("repeated") + F.octet_length("open") + 56)
-    doubled = texts.join(marks, ["id", "digest"]).select("id", "digest", "body", "repeated", "open").mapInArrow(_double(length, buckets), PACKETS)
-    found = per_document(resolve(doubled), _spans(length), "id long, digest long, spans binary")
+    doubled = texts.join(marks, ["id", "digest"]).select("id", "digest", "body", "repeated", "open").mapInArrow(_double(length, counts[0]), PACKETS)
+    found = per_document(resolve(doubled, *counts), _spans(length), "id long, digest long, spans binary")
     return found.groupBy("id", "digest").agg(F.first("spans").alias("spans"))
 
 

@@ -133,11 +133,20 @@ def word_bounds(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, block.starts)
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0 up in as few bytes each as the largest needs."""
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 up as rows of as few bytes each as the largest needs."""
     values = np.ascontiguousarray(values, dtype="<u8")
     width = max(1, (int(values.max()).bit_length() + 7) // 8) if len(values) else 1
-    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width])
+
+
+def packed(rows: np.ndarray) -> bytes:
+    """Rows of ``narrow``, or some of them, for ``unpack``."""
+    return bytes([rows.shape[1]]) + rows.tobytes()
+
+
+def pack(values: np.ndarray) -> bytes:
+    return packed(narrow(values))
 
 
 def unpack(packed: bytes) -> np.ndarray:
