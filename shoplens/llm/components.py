@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from shoplens.llm.texts import settled
 
 
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Join each link with the smallest neighbour of ``a``.
+
+    The second key repeats the first.  It makes Spark exchange both sides for the
+    join instead of keeping the aggregate's partitions, and only then can it
+    split the links of a node that holds a large part of them over several tasks.
+    """
+    again = F.xxhash64("a").alias("again")
+    return links.select("a", again, "b").join(least.select("a", again, "m"), ["a", "again"])
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) that is not the smallest of its component.
 
@@ -21,9 +32,9 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = links.union(links.select("b", "a")).where("a != b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = _with_least(both.where("b > a"), least).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        pairs = large.join(least, "a").select("m", F.explode(F.array("a", "b")).alias("a"))
+        pairs = _with_least(large, least).select("m", F.explode(F.array("a", "b")).alias("a"))
         links = settled(pairs.where("a != m").select("a", F.col("m").alias("b")).distinct())
         state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if state == seen:
