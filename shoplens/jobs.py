@@ -16,7 +16,7 @@ from shoplens.operators import approx, channels, cohorts, customers, engagement,
 from shoplens.plans import audit, delivery, export, extract, refresh
 from shoplens.plans.load import kept_load, kept_summary, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
 from shoplens.schemas import TABLE_ORDER
-from shoplens.session import new_run_dir
+from shoplens.session import new_run_dir, stream_session
 from shoplens.sources import csv_lines, order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
 from shoplens.streaming import reports as streams
@@ -339,17 +339,17 @@ def _stream_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> Strea
 
 def stream_events_ingest(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Append cleaned, distinct event rows to an events table; return the table."""
-    rows = distinct_rows(stream_table(spark, folder, "shop_events"))
+    rows = distinct_rows(stream_table(stream_session(spark), folder, "shop_events"))
     return run_append(spark, rows, _stream_dir(spark, out_dir, "stream-events"), trigger)
 
 
 def _run_events(spark, folder, out_dir, trigger, purpose, state_of, finish):
-    state = state_of(stream_table(spark, folder, "shop_events"))
+    state = state_of(stream_table(stream_session(spark), folder, "shop_events"))
     return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
 
 
 def _run_orders(spark, folder, out_dir, trigger, purpose, state_of, finish):
-    state = state_of(stream_table(spark, folder, "shop_orders"))
+    state = state_of(stream_table(stream_session(spark), folder, "shop_orders"))
     return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
 
 

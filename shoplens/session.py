@@ -11,6 +11,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streaming state (distinct rows and users) lives in RocksDB: it spills to local disk
+# instead of the executor heap and checkpoints incrementally.
+STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All stores of an executor share one limit, however many partitions it holds.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Counting the stored rows costs another lookup for each row written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 RECOMMENDED_CONF = {
     # Re-plan at runtime: coalesce small shuffle partitions, switch a join to
     # broadcast only once the measured side is small, split skewed partitions.
@@ -18,10 +29,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    # Streaming state (distinct rows and users) lives in RocksDB: it spills to
-    # local disk instead of the executor heap and checkpoints incrementally.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STREAM_CONF,
     # Reports are long chains of column expressions; recording where each was made slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Wall-clock timestamps carry no zone; keep the session zone fixed anyway.
@@ -51,6 +59,15 @@ def build_session(master: str | None = None, app: str = "shoplens", shuffle_part
     return spark
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark``, with its settings and those that streams need."""
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | STREAM_CONF).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 _LOCAL_SCRATCH: list[str] = []
 
 

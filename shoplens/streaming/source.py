@@ -2,8 +2,12 @@
 
 A table arrives as Parquet files, either as a folder ``<folder>/<table>.parquet/``
 that new files land in, or as a single file ``<folder>/<table>.parquet``.  Files
-are taken one per micro-batch in arrival order, under the declared schema (a
-stream cannot infer one), and the label clean-up of the load is applied.
+are taken in arrival order, under the declared schema (a stream cannot infer one),
+and the label clean-up of the load is applied.
+
+A micro-batch takes files up to a number of bytes, however many they are.  Each one
+has a fixed cost, since all state is committed at its end; a backlog of many small
+files would otherwise pay it once per file.
 """
 
 from __future__ import annotations
@@ -14,11 +18,14 @@ from shoplens.functions.labels import clean_labels
 from shoplens.paths import is_directory
 from shoplens.schemas import TABLES
 
+#: Size of the files that one micro-batch takes; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """``table`` as a stream of its raw rows, labels cleaned."""
     folder = folder.rstrip("/")
-    reader = spark.readStream.schema(TABLES[table].schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLES[table].schema).option("maxBytesPerTrigger", bytes_per_batch)
     path = f"{folder}/{table}.parquet"
     if is_directory(spark, path):
         raw = reader.parquet(path)

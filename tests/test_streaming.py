@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from builders import events, orders
@@ -11,6 +13,7 @@ from shoplens.functions.labels import clean_labels
 from shoplens.operators import funnel, overview, revenue
 from shoplens.reference_sql import reference_sql
 from shoplens.schemas import TABLES
+from shoplens.session import stream_session
 
 STREAMS = [n for n in sorted(reference_sql()) if n.startswith("stream_")]
 
@@ -69,6 +72,25 @@ def test_event_streams_resume_after_a_stop(spark, out_dir):
     assert sorted((str(d), n) for d, n in got["dau"]) == [("2024-01-01", 1), ("2024-01-02", 1), ("2024-01-03", 1)]
 
 
+@pytest.mark.parametrize("name", ["stream_funnel", "stream_channel_revenue_share"])
+def test_a_backlog_of_small_files_is_one_batch(spark, out_dir, name):
+    for n in range(3):
+        _add_file(events(spark, [(f"E{n}", "u1", "visit", "2024-01-02 10:00:00")]), f"{out_dir}/src", "shop_events")
+        _add_file(orders(spark, [(f"O{n}", "u1", "2024-01-02 10:00:00", "1.00", "email", 0)]), f"{out_dir}/src", "shop_orders")
+    getattr(jobs, name)(spark, f"{out_dir}/src", f"{out_dir}/run").collect()
+    assert [f for f in os.listdir(f"{out_dir}/run/_checkpoint/commits") if f.isdigit()] == ["0"]
+
+
+def test_streams_keep_their_state_in_rocksdb_without_changing_the_session(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    plain = spark.newSession()
+    plain.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    plain.conf.set("spark.sql.shuffle.partitions", "3")
+    own = stream_session(plain)
+    assert own.conf.get(key).endswith("RocksDBStateStoreProvider") and own.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert plain.conf.get(key).endswith("HDFSBackedStateStoreProvider")
+
+
 def test_order_streams_resume_after_a_stop(spark, out_dir):
     src = f"{out_dir}/src"
     first = orders(spark, [
