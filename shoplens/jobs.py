@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens import store
 from shoplens.operators import approx, channels, cohorts, customers, engagement, funnel as funnel_ops, journeys, overview, products, revenue, sessions
 from shoplens.plans import audit, delivery, export, extract, refresh
-from shoplens.plans.load import kept_load, kept_summary, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
+from shoplens.plans.load import kept_load, kept_summary, raw_tables, read_loaded_tables, write_loaded_tables, written_counts, written_quarantine
 from shoplens.schemas import TABLE_ORDER
-from shoplens.session import new_run_dir, stream_session
+from shoplens.session import STREAM_CONF, new_run_dir, session_beside
 from shoplens.sources import csv_lines, order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
 from shoplens.streaming import reports as streams
@@ -251,7 +251,7 @@ def approx_cohort_retention_long(spark: SparkSession, folder: str) -> DataFrame:
 def shop_tables_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the loaded tables and quarantine under ``out_dir`` (a new folder by default); counts per table."""
     out_dir = out_dir or new_run_dir(spark, "load")
-    write_loaded_tables(spark, read_shop_tables(spark, folder), out_dir)
+    write_loaded_tables(spark, raw_tables(spark, folder), out_dir)
     return written_counts(spark, out_dir)
 
 
@@ -281,7 +281,7 @@ def load_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> Da
     out_dir = (out_dir or new_run_dir(spark, "csv")).rstrip("/")
     delivered = store.new_version(out_dir)
     rows, rejected = csv_lines.write_csv_tables(read_table(spark, folder, "shop_csv_lines"), delivered)
-    write_loaded_tables(spark, read_shop_tables(spark, delivered), out_dir)
+    write_loaded_tables(spark, raw_tables(spark, delivered), out_dir)
     store.publish(spark, out_dir, {"rejected_lines": rejected})
     return rows
 
@@ -310,7 +310,7 @@ def order_extract_upsert(spark: SparkSession, folder: str, out_dir: str | None =
     """Load orders and their shoppers, parse the extract and merge it into the loaded orders, in place."""
     out_dir = (out_dir or new_run_dir(spark, "order-upsert")).rstrip("/")
     tables = ("shoppers", "shop_orders")
-    write_loaded_tables(spark, read_shop_tables(spark, folder, tables=tables), out_dir, tables)
+    write_loaded_tables(spark, raw_tables(spark, folder, tables), out_dir, tables)
     parsed = order_extract.order_extract_load(read_table(spark, folder, "order_extract_lines"))
     return extract.merge_into_load(spark, out_dir, parsed)
 
@@ -339,17 +339,17 @@ def _stream_dir(spark: SparkSession, out_dir: str | None, purpose: str) -> Strea
 
 def stream_events_ingest(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Append cleaned, distinct event rows to an events table; return the table."""
-    rows = distinct_rows(stream_table(stream_session(spark), folder, "shop_events"))
+    rows = distinct_rows(stream_table(session_beside(spark, STREAM_CONF), folder, "shop_events"))
     return run_append(spark, rows, _stream_dir(spark, out_dir, "stream-events"), trigger)
 
 
 def _run_events(spark, folder, out_dir, trigger, purpose, state_of, finish):
-    state = state_of(stream_table(stream_session(spark), folder, "shop_events"))
+    state = state_of(stream_table(session_beside(spark, STREAM_CONF), folder, "shop_events"))
     return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
 
 
 def _run_orders(spark, folder, out_dir, trigger, purpose, state_of, finish):
-    state = state_of(stream_table(stream_session(spark), folder, "shop_orders"))
+    state = state_of(stream_table(session_beside(spark, STREAM_CONF), folder, "shop_orders"))
     return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from shoplens import store
 from shoplens.functions.labels import clean_labels
 from shoplens.schemas import TABLE_ORDER, TABLES, TableSpec
-from shoplens.session import shared_dir
+from shoplens.session import LOAD_CONF, session_beside, shared_dir
 from shoplens.sources.tables import read_shop_tables, table_path
 
 REASONS = ("null", "too_long", "key_conflict", "orphan")
@@ -211,6 +211,11 @@ def write_loaded_tables(spark: SparkSession, raw: dict[str, DataFrame], out_dir:
     store.publish(spark, out_dir, entries)
 
 
+def raw_tables(spark: SparkSession, folder: str, tables=TABLE_ORDER) -> dict[str, DataFrame]:
+    """The raw tables in ``folder``, read in pieces small enough for the load to fold in memory."""
+    return read_shop_tables(session_beside(spark, LOAD_CONF), folder, tables=tables)
+
+
 def loaded_rows(spark: SparkSession, entry: dict) -> DataFrame:
     """The loaded rows of a written table, without what the load noted about them."""
     rows = store.read_entry(spark, entry)
@@ -265,7 +270,7 @@ def kept_load(spark: SparkSession, folder: str, tables=TABLE_ORDER) -> str:
     known = store.catalogue(spark, home)
     stale = [t for t in needed if known.get(t, {}).get("inputs") != inputs[t]]
     if stale:
-        write_loaded_tables(spark, read_shop_tables(spark, folder, tables=stale), home, stale, inputs)
+        write_loaded_tables(spark, raw_tables(spark, folder, stale), home, stale, inputs)
     return home
 
 

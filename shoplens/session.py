@@ -22,6 +22,10 @@ STREAM_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# The load folds repeated rows inside each task before it shuffles them. Small pieces of
+# the files keep the rows of a task in memory, where larger ones would spill all of them.
+LOAD_CONF = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 RECOMMENDED_CONF = {
     # Re-plan at runtime: coalesce small shuffle partitions, switch a join to
     # broadcast only once the measured side is small, split skewed partitions.
@@ -59,10 +63,10 @@ def build_session(master: str | None = None, app: str = "shoplens", shuffle_part
     return spark
 
 
-def stream_session(spark: SparkSession) -> SparkSession:
-    """A session beside ``spark``, with its settings and those that streams need."""
+def session_beside(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
+    """A session with the settings of ``spark`` and those of ``conf``, which ``spark`` does not get."""
     own = spark.newSession()
-    for key, value in (spark.conf.getAll | STREAM_CONF).items():
+    for key, value in (spark.conf.getAll | conf).items():
         if own.conf.isModifiable(key):
             own.conf.set(key, value)
     return own

@@ -11,8 +11,9 @@ from helpers import duck_views
 from shoplens import jobs, store
 from shoplens.oracle import over_loaded_tables
 from shoplens.plans import audit, conform, extract
-from shoplens.plans.load import ShopLoad, read_loaded_tables, write_loaded_tables
+from shoplens.plans.load import ShopLoad, raw_tables, read_loaded_tables, write_loaded_tables
 from shoplens.schemas import TABLE_ORDER
+from shoplens.session import LOAD_CONF
 from shoplens.sources import order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
 
@@ -253,3 +254,11 @@ def test_a_line_of_many_quotes_is_parsed_or_set_aside(spark):
 def test_values_that_do_not_fit_are_listed(spark):
     feed = spark.createDataFrame([("S1", "12"), ("S2", "soon"), ("S3", None)], "session_id string, duration_sec string")
     assert [(r.session_id, r.misfits) for r in conform.misfit_rows(feed, "web_sessions").collect()] == [("S2", ["duration_sec"])]
+
+
+def test_the_load_reads_small_pieces_and_leaves_the_session_as_it_is(spark, data_dir):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    events = raw_tables(spark, f"{data_dir}/odd", ["shop_events"])["shop_events"]
+    assert events.sparkSession.conf.get(key) == LOAD_CONF[key] != before
+    assert spark.conf.get(key) == before

@@ -13,7 +13,7 @@ from shoplens.functions.labels import clean_labels
 from shoplens.operators import funnel, overview, revenue
 from shoplens.reference_sql import reference_sql
 from shoplens.schemas import TABLES
-from shoplens.session import stream_session
+from shoplens.session import STREAM_CONF, session_beside
 
 STREAMS = [n for n in sorted(reference_sql()) if n.startswith("stream_")]
 
@@ -86,7 +86,7 @@ def test_streams_keep_their_state_in_rocksdb_without_changing_the_session(spark)
     plain = spark.newSession()
     plain.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
     plain.conf.set("spark.sql.shuffle.partitions", "3")
-    own = stream_session(plain)
+    own = session_beside(plain, STREAM_CONF)
     assert own.conf.get(key).endswith("RocksDBStateStoreProvider") and own.conf.get("spark.sql.shuffle.partitions") == "3"
     assert plain.conf.get(key).endswith("HDFSBackedStateStoreProvider")
 
