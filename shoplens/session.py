@@ -16,8 +16,10 @@ from pyspark.sql import SparkSession
 STREAM_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # All stores of an executor share one limit, however many partitions it holds.
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Changes stay in memory until a snapshot is due, for each partition that an executor holds.
+    # Small buffers keep that within bounds. One limit shared by all of them (boundedMemoryUsage)
+    # makes each write flush a store once it is reached.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     # Counting the stored rows costs another lookup for each row written.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -66,9 +68,12 @@ def build_session(master: str | None = None, app: str = "shoplens", shuffle_part
 def session_beside(spark: SparkSession, conf: dict[str, str]) -> SparkSession:
     """A session with the settings of ``spark`` and those of ``conf``, which ``spark`` does not get."""
     own = spark.newSession()
-    for key, value in (spark.conf.getAll | conf).items():
+    for key, value in spark.conf.getAll.items():
         if own.conf.isModifiable(key):
             own.conf.set(key, value)
+    # Spark does not list the settings of a state store as modifiable, yet reads them from the session.
+    for key, value in conf.items():
+        own.conf.set(key, value)
     return own
 
 

@@ -91,6 +91,12 @@ def test_streams_keep_their_state_in_rocksdb_without_changing_the_session(spark)
     assert plain.conf.get(key).endswith("HDFSBackedStateStoreProvider")
 
 
+def test_settings_of_the_state_store_reach_the_session_beside(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB"
+    own = session_beside(spark, {key: "9"})
+    assert own.conf.get(key) == "9" and spark.conf.get(key) == STREAM_CONF[key]
+
+
 def test_order_streams_resume_after_a_stop(spark, out_dir):
     src = f"{out_dir}/src"
     first = orders(spark, [
