@@ -10,12 +10,13 @@ Per table, parents first:
    first-column value), ``orphan`` (its parent key matches no loaded parent row);
 4. the rest is loaded.
 
-Plan shape.  Few rows break a rule between rows, so these are found first, from few
-columns: keys with differing rows by the smallest and largest hash of their rows, and
-parent keys without a loaded parent from the distinct keys alone.  Both are folded inside
-each task before they are shuffled, which keeps an automated client that owns a large share
-of the click log to one row per task.  The rows themselves are then aggregated once, to
-count repeats, and meet only those two short lists.
+Plan shape.  Few rows are repeated or break a rule between rows, so these are found first,
+from few columns: keys with several rows, which differ if the smallest and largest hash of
+them do, and parent keys without a loaded parent from the distinct keys alone.  Both are
+folded inside each task before they are shuffled, which keeps an automated client that owns
+a large share of the click log to one row per task.  Only rows that can be in one of those
+two lists are then shuffled, to count repeats and to meet the lists.  All others are written
+as they are read.
 
 The loaded tables of a folder are kept in the shared folder with a mark of the files they
 came from.  Reports read them from there, and a table is loaded again only after its files,
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from shoplens import store
 from shoplens.functions.labels import clean_labels
+from shoplens.functions.membership import mark_possible_matches
 from shoplens.schemas import TABLE_ORDER, TABLES, TableSpec
 from shoplens.session import LOAD_CONF, session_beside, shared_dir
 from shoplens.sources.tables import read_shop_tables, table_path
@@ -81,14 +83,14 @@ class ShopLoad:
     def cleaned(self, table: str) -> DataFrame:
         return clean_labels(self.raw[table], TABLES[table].label_columns)
 
-    def key_conflicts(self, table: str) -> DataFrame:
-        """Keys whose rows are not all equal, as ``_key``."""
+    def repeated_keys(self, table: str) -> DataFrame:
+        """Keys with several rows, as ``_key``, and whether those rows are not all equal, as ``_conflict``."""
         cols = self.columns(table)
         # A hash skips NULLs, so their places are hashed too.
         whole_row = F.xxhash64(*cols, *(F.col(c).isNull() for c in cols))
         rows = self.cleaned(table).select(F.col(TABLES[table].key).alias("_key"), whole_row.alias("_row"))
-        spread = rows.groupBy("_key").agg(F.min("_row").alias("_least"), F.max("_row").alias("_most"))
-        return spread.where("_least <> _most").select("_key")
+        spread = rows.groupBy("_key").agg(F.min("_row").alias("_least"), F.max("_row").alias("_most"), F.count(F.lit(1)).alias("_rows"))
+        return spread.where("_rows > 1").select("_key", (F.col("_least") != F.col("_most")).alias("_conflict"))
 
     def orphan_keys(self, table: str) -> DataFrame:
         """Parent keys used by ``table`` that no loaded parent row has, as ``_parent``."""
@@ -99,13 +101,26 @@ class ShopLoad:
     def resolved(self, table: str, found: dict[str, DataFrame] | None = None) -> DataFrame:
         """Every distinct row with its reason (NULL for loaded rows) and copy count.
 
-        ``found`` may hold the stored results of :meth:`key_conflicts` and :meth:`orphan_keys`.
+        ``found`` may hold the stored results of :meth:`repeated_keys` and :meth:`orphan_keys`.
+        Rows that are in neither are then told apart before anything is shuffled.
         """
+        spec, rows = TABLES[table], self.cleaned(table)
+        if found is None:
+            return self._compared(table, rows, self.rule_breakers(table))
+        rows = mark_possible_matches(rows, spec.key, found["repeats"].select("_key"), "_listed")
+        listed = F.col("_listed")
+        if spec.parent is not None:
+            rows = mark_possible_matches(rows, spec.parent[0], found["orphans"], "_listed_parent")
+            listed = listed | F.col("_listed_parent")
+        single = rows.where(~listed).select(*self.columns(table), F.lit(1).cast("bigint").alias(COPIES), row_checks(spec).alias(REASON))
+        return self._compared(table, rows.where(listed), found).unionByName(single)
+
+    def _compared(self, table: str, rows: DataFrame, found: dict[str, DataFrame]) -> DataFrame:
+        """``rows`` with repeats counted and every check applied."""
         spec, cols = TABLES[table], self.columns(table)
-        found = found or self.rule_breakers(table)
         # Copies fold inside each task, so one row repeated across a third of the table moves as one row per task.
-        rows = self.cleaned(table).groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
-        rows = rows.join(found["conflicts"].withColumn("_conflict", F.lit(True)), F.col(spec.key) == F.col("_key"), "left")
+        rows = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+        rows = rows.join(found["repeats"].where("_conflict"), F.col(spec.key) == F.col("_key"), "left")
         reason = row_checks(spec).when(F.col("_conflict"), "key_conflict")
         if spec.parent is not None:
             rows = rows.join(found["orphans"].withColumn("_orphan", F.lit(True)), F.col(spec.parent[0]) == F.col("_parent"), "left")
@@ -113,7 +128,7 @@ class ShopLoad:
         return rows.select(*cols, COPIES, reason.alias(REASON))
 
     def rule_breakers(self, table: str) -> dict[str, DataFrame]:
-        found = {"conflicts": self.key_conflicts(table)}
+        found = {"repeats": self.repeated_keys(table)}
         return found | ({"orphans": self.orphan_keys(table)} if TABLES[table].parent else {})
 
     def loaded(self, table: str) -> DataFrame:
