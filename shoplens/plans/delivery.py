@@ -4,7 +4,8 @@ Per table, parents first, the latest delivered row of each key is compared with
 one.  A row that breaks a declared rule, or whose parent the merged tables do not have, is
 set aside and leaves the loaded row as it is.  Any other row replaces the loaded one or is
 added.  Keys are unique on both sides, so one full join per table is enough and no key
-gathers many rows.
+gathers many rows.  Loaded rows whose key cannot be in the delivery stay out of that join
+and are not shuffled.
 
 The merged tables appear together in one step.  Merging the same delivery again changes
 nothing, so a rerun after a stop gives the same tables.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shoplens import store
 from shoplens.functions.labels import clean_labels
+from shoplens.functions.membership import mark_possible_matches
 from shoplens.plans.load import CHANGE, COPIES, LOADED, OUTCOME, loaded_rows, row_checks, waves
 from shoplens.schemas import TABLE_ORDER, TABLES
 
@@ -42,7 +44,12 @@ def merged_table(stored: DataFrame, delivered: DataFrame, table: str, parents: D
         latest = latest.join(missing.withColumn("_orphan", F.lit(True)), F.col(child_col) == F.col("_parent"), "left")
         reason = reason.when(F.col("_orphan"), "orphan")
     latest = latest.select(F.col(spec.key).alias("_key"), "_new", reason.alias("_reason"))
-    old = stored.select(F.col(spec.key).alias("_old_key"), F.struct(*spec.column_names).alias("_old"))
+    delivered_keys = delivered.where(F.col("table_name") == table).select(spec.key)
+    stored = mark_possible_matches(stored, spec.key, delivered_keys, "_delivered")
+    untouched = stored.where(~F.col("_delivered")).select(
+        *spec.column_names, F.lit(1).cast("bigint").alias(COPIES), F.lit("kept").alias(CHANGE), F.lit(LOADED).alias(OUTCOME)
+    )
+    old = stored.where("_delivered").select(F.col(spec.key).alias("_old_key"), F.struct(*spec.column_names).alias("_old"))
     replaces = F.col("_new").isNotNull() & F.col("_reason").isNull()
     change = (
         F.when(~replaces, "kept").when(F.col("_old").isNull(), "added").when(F.col("_old").eqNullSafe(F.col("_new")), "unchanged").otherwise("changed")
@@ -52,7 +59,8 @@ def merged_table(stored: DataFrame, delivered: DataFrame, table: str, parents: D
         F.struct(F.when(F.col("_reason").isNotNull(), F.col("_new")).alias("row"), F.lit(None).cast("string").alias(CHANGE), F.col("_reason").alias(OUTCOME)),
     )
     both = old.join(latest, F.col("_old_key") == F.col("_key"), "full")
-    return both.select(F.inline(results)).where("row is not null").select("row.*", F.lit(1).cast("bigint").alias(COPIES), CHANGE, OUTCOME)
+    merged = both.select(F.inline(results)).where("row is not null").select("row.*", F.lit(1).cast("bigint").alias(COPIES), CHANGE, OUTCOME)
+    return merged.unionByName(untouched)
 
 
 def merge_delivery(spark: SparkSession, folder: str, delivered: DataFrame, tables=TABLE_ORDER) -> DataFrame:
