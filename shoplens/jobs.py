@@ -20,7 +20,7 @@ from shoplens.session import STREAM_CONF, new_run_dir, session_beside
 from shoplens.sources import csv_lines, order_extract
 from shoplens.sources.tables import read_shop_tables, read_table
 from shoplens.streaming import reports as streams
-from shoplens.streaming.runner import StreamPaths, run_append, run_complete
+from shoplens.streaming.runner import StreamPaths, run_append, run_complete, run_distinct_users
 from shoplens.streaming.source import distinct_rows, stream_table
 
 
@@ -348,6 +348,11 @@ def _run_events(spark, folder, out_dir, trigger, purpose, state_of, finish):
     return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
 
 
+def _run_users(spark, folder, out_dir, trigger, purpose, users_of, finish):
+    users = users_of(stream_table(session_beside(spark, STREAM_CONF), folder, "shop_events"))
+    return finish(run_distinct_users(spark, users, _stream_dir(spark, out_dir, purpose), trigger))
+
+
 def _run_orders(spark, folder, out_dir, trigger, purpose, state_of, finish):
     state = state_of(stream_table(session_beside(spark, STREAM_CONF), folder, "shop_orders"))
     return finish(run_complete(spark, state, _stream_dir(spark, out_dir, purpose), trigger))
@@ -369,7 +374,7 @@ def stream_cart_abandonment(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def stream_funnel_by_device(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    return _run_events(spark, folder, out_dir, trigger, "stream-device", streams.device_counts, streams.funnel_by_device_report)
+    return _run_users(spark, folder, out_dir, trigger, "stream-device", streams.device_users, streams.funnel_by_device_report)
 
 
 def stream_daily_active_users(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:

@@ -4,9 +4,10 @@ Each report is split in two: a streaming aggregate that Spark keeps as state
 and updates with every micro-batch, and the same finishing step the batch
 report uses, applied to the written aggregate (a handful of rows).
 
-Distinct-user counts keep only distinct (group, user) pairs as state: an
-exact repeat of an event row cannot change who reached a stage, so those
-reports need no full-row de-duplication.  Row counts and money sums do, and
+Distinct-user counts name a group and a user for each event, which
+:func:`shoplens.streaming.runner.run_distinct_users` counts: an exact repeat of
+an event row cannot change who reached a stage, so those reports need no
+full-row de-duplication.  Row counts and money sums do, and
 start from :func:`distinct_rows`.  No report has a watermark: a late row,
 however late, updates the group it belongs to.
 """
@@ -57,22 +58,17 @@ def cart_abandonment_report(counts: DataFrame) -> DataFrame:
 DEVICE_TYPES = ("visit", "add_to_cart", "purchase")
 
 
-def device_counts(events: DataFrame) -> DataFrame:
-    """(device_type, kind, users): users per device and flagged type.
+def device_users(events: DataFrame) -> DataFrame:
+    """(device_type, kind, user_id) of each event, the flagged types being the kinds.
 
     Rows of other types keep their device present with kind '' and no user,
     so a device seen only through other events still gets its row.
     """
-    kind = F.when(F.col("event_type").isin(list(DEVICE_TYPES)), F.col("event_type")).otherwise(F.lit(""))
-    pairs = events.select(
+    flagged = F.col("event_type").isin(list(DEVICE_TYPES)) & F.col("user_id").isNotNull()
+    return events.select(
         "device_type",
-        kind.alias("kind"),
-        F.when(kind != "", F.col("user_id")).alias("user_id"),
-    )
-    return (
-        pairs.dropDuplicates(["device_type", "kind", "user_id"])
-        .groupBy("device_type", "kind")
-        .agg(F.count("user_id").alias("users"))
+        F.when(flagged, F.col("event_type")).otherwise(F.lit("")).alias("kind"),
+        F.when(flagged, F.col("user_id")).alias("user_id"),
     )
 
 

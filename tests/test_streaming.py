@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
-from builders import events, orders
+from builders import day, events, orders
 from helpers import as_bag, duck_views
 from shoplens import jobs
 from shoplens.functions.labels import clean_labels
@@ -16,6 +17,10 @@ from shoplens.schemas import TABLES
 from shoplens.session import STREAM_CONF, session_beside
 
 STREAMS = [n for n in sorted(reference_sql()) if n.startswith("stream_")]
+#: The reports of distinct users, with their rows for five users who each visit, fill a cart and buy on one day.
+USER_STREAMS = {
+    "stream_funnel_by_device": [("mobile", 5, 5, 100.0, 0.0)],
+}
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -81,6 +86,36 @@ def test_a_backlog_of_small_files_is_one_batch(spark, out_dir, name):
     assert [f for f in os.listdir(f"{out_dir}/run/_checkpoint/commits") if f.isdigit()] == ["0"]
 
 
+@pytest.mark.parametrize("name", USER_STREAMS)
+def test_repeats_are_folded_before_they_are_looked_up_in_the_state(spark, out_dir, monkeypatch, name):
+    looked_up = []
+    wait = StreamingQuery.awaitTermination
+
+    def noting(query, *args):
+        wait(query, *args)
+        looked_up.append(sum(s["customMetrics"]["rocksdbGetCount"] for p in query.recentProgress for s in p["stateOperators"]))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", noting)
+    kinds = ["visit", "add_to_cart", "search"]
+    _add_file(events(spark, [(f"E{n}", "u1", kinds[n % 3], "2024-01-02 10:00:00") for n in range(300)]), f"{out_dir}/src", "shop_events")
+    getattr(jobs, name)(spark, f"{out_dir}/src", f"{out_dir}/run").collect()
+    assert 0 < looked_up[0] <= 3
+
+
+@pytest.mark.parametrize("name", USER_STREAMS)
+def test_a_batch_run_again_after_a_stop_counts_its_users_once(spark, out_dir, name):
+    def run():
+        return as_bag(getattr(jobs, name)(spark, f"{out_dir}/src", f"{out_dir}/run").collect())
+
+    for n in range(3):
+        rows = [(f"E{n}-{u}", f"u{u}", kind, "2024-01-02 10:00:00") for u in range(n, n + 3) for kind in ("visit", "add_to_cart", "purchase")]
+        _add_file(events(spark, rows + rows[:1]), f"{out_dir}/src", "shop_events")
+        got = run()
+    for mark in ("2", ".2.crc"):  # as if the job had stopped after its output, before the batch was marked as done
+        os.remove(f"{out_dir}/run/_checkpoint/commits/{mark}")
+    assert run() == got == as_bag(USER_STREAMS[name])
+
+
 def test_streams_keep_their_state_in_rocksdb_without_changing_the_session(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     plain = spark.newSession()
