@@ -378,7 +378,7 @@ def stream_funnel_by_device(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def stream_daily_active_users(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    return _run_events(spark, folder, out_dir, trigger, "stream-dau", streams.daily_visitor_counts, streams.daily_active_users_report)
+    return _run_users(spark, folder, out_dir, trigger, "stream-dau", streams.daily_visitors, streams.daily_active_users_report)
 
 
 def stream_revenue_summary(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:

@@ -82,14 +82,13 @@ def funnel_by_device_report(counts: DataFrame) -> DataFrame:
     return funnel.device_funnel_from_counts(per_device)
 
 
-def daily_visitor_counts(events: DataFrame, activity: str = "visit") -> DataFrame:
-    """(day, dau) from distinct (day, user) visit pairs; a late visit lands in its own day."""
-    pairs = events.filter(F.col("event_type") == activity).select(calendar_date("event_ts").alias("day"), "user_id")
-    return pairs.dropDuplicates(["day", "user_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
+def daily_visitors(events: DataFrame, activity: str = "visit") -> DataFrame:
+    """(day, user_id) of each visit; a late visit lands in its own day."""
+    return events.filter(F.col("event_type") == activity).select(calendar_date("event_ts").alias("day"), "user_id")
 
 
 def daily_active_users_report(counts: DataFrame) -> DataFrame:
-    return counts.select("day", "dau").orderBy("day")
+    return counts.select("day", F.col("users").alias("dau")).orderBy("day")
 
 
 # Orders

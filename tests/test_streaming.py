@@ -20,6 +20,7 @@ STREAMS = [n for n in sorted(reference_sql()) if n.startswith("stream_")]
 #: The reports of distinct users, with their rows for five users who each visit, fill a cart and buy on one day.
 USER_STREAMS = {
     "stream_funnel_by_device": [("mobile", 5, 5, 100.0, 0.0)],
+    "stream_daily_active_users": [(day("2024-01-02"), 5)],
 }
 
 
