@@ -363,7 +363,7 @@ def stream_event_type_mix(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def stream_funnel(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    return _run_events(spark, folder, out_dir, trigger, "stream-funnel", streams.stage_counts, streams.funnel_report)
+    return _run_users(spark, folder, out_dir, trigger, "stream-funnel", streams.stage_users, streams.funnel_report)
 
 
 def stream_cart_abandonment(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:

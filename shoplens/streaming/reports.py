@@ -34,6 +34,11 @@ def event_type_mix(counts: DataFrame) -> DataFrame:
     return overview.share_from_counts(counts, "event_type", "event_count", "pct_of_total")
 
 
+def stage_users(events: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
+    """(stage, user_id) of each event of the given types."""
+    return events.filter(F.col("event_type").isin(list(stages))).select(F.col("event_type").alias("stage"), "user_id")
+
+
 def stage_counts(events: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     """(stage, users) for the given event types, from distinct (stage, user) pairs."""
     pairs = events.filter(F.col("event_type").isin(list(stages))).select(F.col("event_type").alias("stage"), "user_id")
