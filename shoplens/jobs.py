@@ -367,9 +367,9 @@ def stream_funnel(spark: SparkSession, folder: str, out_dir: str | None = None,
 
 
 def stream_cart_abandonment(spark: SparkSession, folder: str, out_dir: str | None = None, trigger: dict | None = None) -> DataFrame:
-    return _run_events(
+    return _run_users(
         spark, folder, out_dir, trigger, "stream-cart",
-        lambda ev: streams.stage_counts(ev, streams.CART_TYPES), streams.cart_abandonment_report,
+        lambda ev: streams.stage_users(ev, streams.CART_TYPES), streams.cart_abandonment_report,
     )
 
 

@@ -39,12 +39,6 @@ def stage_users(events: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     return events.filter(F.col("event_type").isin(list(stages))).select(F.col("event_type").alias("stage"), "user_id")
 
 
-def stage_counts(events: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
-    """(stage, users) for the given event types, from distinct (stage, user) pairs."""
-    pairs = events.filter(F.col("event_type").isin(list(stages))).select(F.col("event_type").alias("stage"), "user_id")
-    return pairs.dropDuplicates(["stage", "user_id"]).groupBy("stage").agg(F.count(F.lit(1)).alias("users"))
-
-
 def funnel_report(counts: DataFrame, stages=FUNNEL_STAGES) -> DataFrame:
     return funnel.funnel_from_counts(counts, stages)
 

@@ -22,6 +22,7 @@ USER_STREAMS = {
     "stream_funnel_by_device": [("mobile", 5, 5, 100.0, 0.0)],
     "stream_daily_active_users": [(day("2024-01-02"), 5)],
     "stream_funnel": [("visit", 5, None, 100.0), ("add_to_cart", 5, 100.0, 100.0), ("purchase", 5, 100.0, 100.0)],
+    "stream_cart_abandonment": [(5, 5, 0, 0.0)],
 }
 
 
